@@ -1,11 +1,11 @@
 """Hot keys: finding them in one pass and joining them without a straggler task.
 
-``heavy_keys`` summarizes every partition with a mergeable Misra-Gries
-summary of at most ``capacity`` counters (vectorized with pandas over Arrow
-batches), then merges the summaries with a small aggregation. Only summaries
-cross the network, never the key space. A key's count is underestimated by at
-most N / (capacity + 1) in total, so with the default capacity every key with
-a share of 0.5% or more is estimated within 2% of its true count.
+``heavy_keys`` runs Spark's ``approx_top_k`` frequent-items sketch over the
+key columns: every task keeps a bounded sketch of at most ``capacity``
+counters, and only the sketches are merged, never the key space. A key's
+count is off by at most a small multiple of N / capacity, so with the
+default capacity every key with a share of 0.5% or more is estimated well
+within 5% of its true count.
 
 ``left_join_split_hot`` uses those keys to join a skewed child table to a
 parent table that is unique on the key: rows of the hot keys meet a broadcast
@@ -15,56 +15,40 @@ the ordinary shuffled join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-DEFAULT_CAPACITY = 10_000
+from hierloom.functions.expressions import composite_key
+
+DEFAULT_CAPACITY = 20_000
 # Share of the child rows from which a join key is treated as hot.
 DEFAULT_HOT_SHARE = 0.001
-
-
-def _summarize(keys: list[str], capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(keys, dropna=False, sort=False).size()
-            summary = counts if summary is None else (
-                pd.concat([summary, counts]).groupby(level=list(range(len(keys))),
-                                                     dropna=False, sort=False).sum())
-            if len(summary) > capacity:
-                threshold = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > threshold] - threshold
-        if summary is not None and len(summary):
-            out = summary.rename("rows").reset_index()
-            yield out[keys + ["rows"]].astype({"rows": "int64"})
-    return run
+_SEP = "|"
 
 
 def heavy_keys(df: DataFrame, keys: list[str], min_share: float,
                capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Keys holding about ``min_share`` or more of the rows, with ``share_estimate``.
 
-    One pass over the key columns plus a row count. Keys are reported when the
-    midpoint of their count bounds reaches ``min_share``; the estimate errs by
-    at most N / (2 (capacity + 1)) rows.
+    One aggregation pass: a frequent-items sketch of the key (as text) and the
+    row count. At most ``ceil(1 / min_share)`` keys can qualify, so the result
+    is small by construction. Keys are integral or text without '|'.
     """
-    key_df = df.select(*keys)
-    schema = StructType([key_df.schema[k] for k in keys] + [StructField("rows", LongType())])
-    total = key_df.count()
-    if total == 0:
-        return key_df.select(*keys, F.lit(0.0).alias("share_estimate")).limit(0)
-    slack = total / (capacity + 1)
-    merged = (key_df.mapInPandas(_summarize(keys, capacity), schema)
-              .groupBy(*keys).agg(F.sum("rows").alias("rows")))
-    estimate = F.col("rows") + F.lit(slack / 2)
-    return (merged.where(estimate >= F.lit(min_share * total))
-            .select(*keys, (estimate / F.lit(float(total))).alias("share_estimate")))
+    top = max(1, math.ceil(1.0 / min_share))
+    tracked = max(capacity, 4 * top)
+    text = composite_key(*keys, sep=_SEP)
+    summary = df.select(text.alias("__key")).agg(
+            F.expr(f"approx_top_k(__key, {top}, {tracked})").alias("top"),
+            F.count(F.lit(1)).alias("n"))
+    items = summary.select(F.explode("top").alias("t"), "n").select(
+        F.col("t.item").alias("item"), F.col("t.count").alias("rows"), "n")
+    parts = F.split(F.col("item"), f"\\{_SEP}")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return (items.where(F.col("rows") >= F.lit(min_share) * F.col("n"))
+            .select(*[F.get(parts, i).try_cast(types[k]).alias(k) for i, k in enumerate(keys)],
+                    (F.col("rows") / F.col("n")).alias("share_estimate")))
 
 
 def key_in(keys: list[str], values: list[tuple]) -> Column:
@@ -73,7 +57,12 @@ def key_in(keys: list[str], values: list[tuple]) -> Column:
         return F.lit(False)
     target = F.struct(*[F.col(k) for k in keys])
     literals = [F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, row)]) for row in values]
-    return F.coalesce(target.isin(*literals), F.lit(False))
+    cond = F.coalesce(target.isin(*literals), F.lit(False))
+    # Per-column lists as well: the optimizer carries these across the join
+    # keys to the other side's scans, where they skip data.
+    for i, k in enumerate(keys):
+        cond = F.col(k).isin(sorted({row[i] for row in values})) & cond
+    return F.coalesce(cond, F.lit(False))
 
 
 def left_join_split_hot(child: DataFrame, parent: DataFrame, keys: list[str],

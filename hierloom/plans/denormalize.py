@@ -195,4 +195,19 @@ def subset_tables(tables: CensusTables, column: str = "tipo_operativo", code=1)
         persons=filter_by_code(tables.persons, column, code))
 
 
-__all__ = ["CensusJob", "REJECT_COLUMNS", "filter_by_code", "subset_tables", "keys_valid"]
+
+
+def run_denormalize(job: CensusJob, location: str) -> str:
+    """Run the whole job and replace the table at ``location``; returns the version.
+
+    The output rows and both reject sets are written under one new version,
+    which is committed last, so readers see either the previous run or this
+    one, never a mix or a partial write.
+    """
+    from hierloom.sinks.writers import commit_version, new_version, write_rejects, write_table
+    version = new_version()
+    write_table(job.output(), location, version, commit=False)
+    write_rejects({STAGE_DWELLING_HOUSEHOLD: job.dwelling_rejects(),
+                   STAGE_HOUSEHOLD_PERSON: job.household_rejects()}, location, version)
+    commit_version(job.tables.persons.sparkSession, location, version)
+    return version
