@@ -21,7 +21,7 @@ from hierloom.functions.expressions import cast_nested_int, composite_key as key
 from hierloom.functions.expressions import sentinel_to_int as to_int
 from hierloom.operators import clean, decode, dictionaries, hierarchy
 from hierloom.operators.flatten import flatten_records
-from hierloom.operators.schema import conform_to_schema
+from hierloom.operators.schema import to_struct_type
 from hierloom.operators.skew import heavy_keys
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import (
@@ -396,3 +396,38 @@ def distinct_persons_by_commune_approx(spark: SparkSession, base_dir: str, rsd:
     out = census_job(spark, base_dir).flat_output()
     return out.groupBy(F.col("ubicacion.comuna").alias("comuna")).agg(
         F.approx_count_distinct(F.struct(*census.PERSON_KEY), rsd).cast("double").alias("persons_estimate"))
+
+
+# -- streams -------------------------------------------------------------------
+
+def _person_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hierloom.streaming import person_stream
+    schema = scan_parquet(spark, table_path(base_dir, "persons"), census.PERSON_COLUMNS).schema
+    return person_stream(spark, f"{base_dir.rstrip('/')}/persons*.parquet", schema)
+
+
+def denormalize_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job with persons read as a stream; run to the end, restarted once, read back.
+
+    The restart finds every file already recorded in the checkpoint and
+    writes nothing more, so the result holds each person row once.
+    """
+    from hierloom.streaming import start_denormalize_stream
+    location = fresh_location(spark, "denormalize_stream")
+    for _ in range(2):
+        job = census_job(spark, base_dir, hot_share=None)
+        for query in start_denormalize_stream(job, _person_source(spark, base_dir), location):
+            query.awaitTermination()
+    job = census_job(spark, base_dir, hot_share=None)
+    schema = to_struct_type(job.schema_fields)
+    return flatten_records(spark.read.schema(writers.nullable_schema(schema)).parquet(f"{location}/data"))
+
+
+def population_by_commune_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running persons per commune over a person stream, run to the end, restarted once."""
+    from hierloom.streaming import population_by_commune_stream as start
+    location = fresh_location(spark, "population_by_commune_stream")
+    for _ in range(2):
+        start(census_job(spark, base_dir, hot_share=None), _person_source(spark, base_dir),
+              location).awaitTermination()
+    return writers.read_table(spark, f"{location}/table")

@@ -105,8 +105,12 @@ def write_jsonl(df: DataFrame, path: str) -> str:
 def read_jsonl(spark: SparkSession, path: str, fields: list[dict] | StructType) -> DataFrame:
     """Read JSON Lines written by ``write_jsonl`` with a declared schema."""
     schema = fields if isinstance(fields, StructType) else to_struct_type(fields)
-    nullable = StructType.fromJson(_nullable(schema.jsonValue()))
-    return spark.read.schema(nullable).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(nullable_schema(schema)).option("mode", "FAILFAST").json(path)
+
+
+def nullable_schema(schema: StructType) -> StructType:
+    """``schema`` with every field nullable, as files are read back."""
+    return StructType.fromJson(_nullable(schema.jsonValue()))
 
 
 def _nullable(value):

@@ -1,0 +1,6 @@
+"""Structured Streaming versions of the job: persons arrive as files."""
+
+from hierloom.streaming.census_stream import (
+    person_stream, population_by_commune_stream, start_denormalize_stream)
+
+__all__ = ["person_stream", "population_by_commune_stream", "start_denormalize_stream"]
