@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from hierloom import census
 from hierloom.operators.dictionaries import (
     MAX_BROADCAST_ROWS, MAX_MAP_ENTRIES, Codebook, build_territory_lookup, code_as_long,
-    is_canonical_int)
+    first_conflict, is_canonical_int)
 
 
 def _code_text(c: Column) -> Column:
@@ -99,6 +99,9 @@ class TerritoryLookup:
 
     def __init__(self, territories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         self.frame = build_territory_lookup(territories)
+        conflict = first_conflict(territories, ["division", "codigo"], "territorio")
+        if conflict is not None:
+            raise ValueError(f"territories: key {conflict} has two different names")
         rows = self.frame.limit(max_broadcast_rows + 1).count()
         self.broadcastable = rows <= max_broadcast_rows
 

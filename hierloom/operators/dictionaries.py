@@ -36,6 +36,13 @@ def unique_lookup(df: DataFrame, keys: list[str], value: str, what: str) -> Data
     return agg.select(*keys, checked.alias(value))
 
 
+def first_conflict(df: DataFrame, keys: list[str], value: str) -> tuple | None:
+    """One key that carries two different values, or None (a small aggregate job)."""
+    rows = (df.groupBy(*keys).agg(F.count_distinct(value).alias("n"))
+            .where(F.col("n") > 1).select(*keys).limit(1).collect())
+    return tuple(rows[0]) if rows else None
+
+
 def build_codebook(codebook: DataFrame) -> DataFrame:
     """Codebook rows as a lookup from (campo, codigo) to descripcion, text kept exactly."""
     return unique_lookup(codebook.select("campo", "codigo", "descripcion"),
