@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from hierloom import census
 from hierloom.operators.dictionaries import (
     MAX_BROADCAST_ROWS, MAX_MAP_ENTRIES, Codebook, build_territory_lookup, code_as_long,
-    first_conflict, is_canonical_int)
+    is_canonical_int, local_relation)
 
 
 def _code_text(c: Column) -> Column:
@@ -91,19 +91,23 @@ def decode_columns(df: DataFrame, codebook: Codebook, exclude: list[str] | tuple
 
 
 class TerritoryLookup:
-    """Checked territory lookup with its broadcast decision made once.
+    """Checked territory lookup, gathered once when it is small enough.
 
-    Every use of one level is the same small plan, so adaptive execution
-    reuses a single broadcast of it across levels of a nested record.
+    A lookup within ``max_broadcast_rows`` rows is collected once (conflicting
+    names fail here) and served from a local relation: every level of every
+    entity is then broadcast from the driver without re-running the scan and
+    the check. A larger lookup stays a distributed frame joined without a
+    broadcast.
     """
 
     def __init__(self, territories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
-        self.frame = build_territory_lookup(territories)
-        conflict = first_conflict(territories, ["division", "codigo"], "territorio")
-        if conflict is not None:
-            raise ValueError(f"territories: key {conflict} has two different names")
-        rows = self.frame.limit(max_broadcast_rows + 1).count()
-        self.broadcastable = rows <= max_broadcast_rows
+        checked = build_territory_lookup(territories)
+        rows = checked.limit(max_broadcast_rows + 1).collect()
+        self.broadcastable = len(rows) <= max_broadcast_rows
+        if self.broadcastable:
+            self.frame = local_relation(territories.sparkSession, rows, checked.schema)
+        else:
+            self.frame = checked
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.broadcastable else df

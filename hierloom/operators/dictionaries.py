@@ -36,6 +36,32 @@ def unique_lookup(df: DataFrame, keys: list[str], value: str, what: str) -> Data
     return agg.select(*keys, checked.alias(value))
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def local_relation(spark, rows: list, schema) -> DataFrame:
+    """A small, already gathered table as an inline relation planned in the JVM.
+
+    Used for checked dictionaries only: broadcasting it then needs no job and
+    no Python worker.
+    """
+    names = [f.name for f in schema.fields]
+    if not rows:
+        return spark.createDataFrame([], schema)
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in r) + ")" for r in rows)
+    cols = ", ".join(f"`{n}`" for n in names)
+    df = spark.sql(f"SELECT * FROM VALUES {values} AS t({cols})")
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def first_conflict(df: DataFrame, keys: list[str], value: str) -> tuple | None:
     """One key that carries two different values, or None (a small aggregate job)."""
     rows = (df.groupBy(*keys).agg(F.count_distinct(value).alias("n"))
