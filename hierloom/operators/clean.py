@@ -89,26 +89,28 @@ def clean_record(df: DataFrame, suppressed_label: str | None,
     return _reshape(df, list(census.DROP_FROM_PERSON), drop, fix, household_field)
 
 
-def clean_flat(df: DataFrame, suppressed_label: str | None,
-               age: str = "edad",
-               household_field: str = census.HOUSEHOLD_FIELD,
-               dwelling_field: str = census.DWELLING_FIELD,
-               keep_zero_households: bool = False) -> DataFrame:
-    """``clean_record`` for the flat view of a nested person (``flatten_records``).
-
-    The same rules, applied to the prefixed columns: reading flat columns
-    straight from the joined records avoids rebuilding each nested record
-    once per field it holds.
+def clean_parent_record(df: DataFrame, dwelling_field: str = census.DWELLING_FIELD,
+                        keep: list[str] | tuple[str, ...] = tuple(census.HOUSEHOLD_KEY),
+                        keep_zero_households: bool = False) -> DataFrame:
+    """The household-level part of ``clean_record``, applied to nested households
+    before they are joined to persons.
+
+    Drops the household's raw territory codes and rebuilds its dwelling
+    without territory codes and id, with the two counts fixed. The key
+    columns in ``keep`` stay for the join; ``nest_parent`` leaves them out of
+    the nested record. Cleaning before the join shrinks the shuffled rows and
+    keeps each stage's generated code small.
     """
-    h, d = household_field, f"{household_field}_{dwelling_field}"
-    dropped = (set(census.DROP_FROM_PERSON)
-               | {f"{h}_{f}" for f in census.DROP_FROM_HOUSEHOLD}
-               | {f"{d}_{f}" for f in census.DROP_FROM_DWELLING})
+    drop = {dwelling_field: list(census.DROP_FROM_DWELLING)}
     fix: dict[str, Callable[[Column], Column]] = {
-        age: lambda c: sentinel_to_int(c, suppressed_label),
-        f"{d}_cant_hog": lambda c: F.when(F.col(f"has_{dwelling_field}"), fill_falsy_int(
-            c, keep_zero=keep_zero_households)),
-        f"{d}_cant_per": cast_nested_int,
+        f"{dwelling_field}.cant_hog": lambda c: fill_falsy_int(c, keep_zero=keep_zero_households),
+        f"{dwelling_field}.cant_per": cast_nested_int,
     }
-    return df.select(*[fix[c](F.col(c)).alias(c) if c in fix else F.col(c)
-                       for c in df.columns if c not in dropped])
+    top_drop = [c for c in census.DROP_FROM_HOUSEHOLD if c not in keep]
+    return _reshape(df, top_drop, drop, fix, dwelling_field)
+
+
+def clean_person_level(df: DataFrame, suppressed_label: str | None, age: str = "edad") -> DataFrame:
+    """The person-level part of ``clean_record``: integer age and no territory codes."""
+    return _reshape(df, list(census.DROP_FROM_PERSON), {},
+                    {age: lambda c: sentinel_to_int(c, suppressed_label)}, "")

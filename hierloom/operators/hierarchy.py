@@ -53,15 +53,18 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
 
 def nest_parent(children: DataFrame, parents: DataFrame, keys: list[str], field: str,
                 hot_share: float | None = DEFAULT_HOT_SHARE,
-                detect_on: DataFrame | None = None) -> DataFrame:
+                detect_on: DataFrame | None = None,
+                keys_in_record: bool = True) -> DataFrame:
     """Every child row with its parent row nested as struct ``field`` (NULL if none).
 
     ``parents`` must be unique on ``keys`` (use ``first_per_key``), so no child
     is multiplied. The struct is built before the join, so a missing parent is
-    a NULL struct rather than a struct of NULLs.
+    a NULL struct rather than a struct of NULLs. With ``keys_in_record`` False
+    the key columns are left out of the nested record.
     """
+    fields = [c for c in parents.columns if keys_in_record or c not in keys]
     packed = parents.select(*[F.col(k).alias(k) for k in keys],
-                            F.struct(*[F.col(c) for c in parents.columns]).alias(field))
+                            F.struct(*[F.col(c) for c in fields]).alias(field))
     joined = left_join_split_hot(children, packed, keys, hot_share, detect_on=detect_on)
     return joined.select(*children.columns, field)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom import census
-from hierloom.operators.clean import clean_flat, clean_record
+from hierloom.operators.clean import clean_parent_record, clean_person_level
 from hierloom.operators.flatten import flatten_records
 from hierloom.operators.decode import Codebook, TerritoryLookup, enrich
 from hierloom.operators.hierarchy import (
@@ -113,7 +113,18 @@ class CensusJob:
         return self.codebook.label("edad", census.SUPPRESSED_CODE)
 
     def cleaned(self, persons: DataFrame | None = None) -> DataFrame:
-        return clean_record(self.nest_household(persons), self.suppressed_age_label())
+        """The cleaned nested persons (``clean_record`` of ``nest_household``).
+
+        Cleaning is per level, so the household and dwelling levels are
+        cleaned on the households before the second join, and only the
+        person level after it.
+        """
+        raw = valid_rows(self.tables.persons, census.PERSON_KEY) if persons is None else persons
+        households = clean_parent_record(self.nest_dwelling(self.household_winners()))
+        nested = nest_parent(raw, households, census.HOUSEHOLD_KEY, census.HOUSEHOLD_FIELD,
+                             self.hot_share, detect_on=raw.select(*census.HOUSEHOLD_KEY),
+                             keys_in_record=False)
+        return clean_person_level(self.enrich(nested), self.suppressed_age_label())
 
     def output(self, persons: DataFrame | None = None) -> DataFrame:
         """The nested output rows, shaped exactly as the declared schema."""
@@ -121,7 +132,7 @@ class CensusJob:
 
     def flat_output(self, persons: DataFrame | None = None) -> DataFrame:
         """The output rows in the flat view (``flatten_records`` of ``output``)."""
-        return clean_flat(flatten_records(self.nest_household(persons)), self.suppressed_age_label())
+        return flatten_records(self.cleaned(persons))
 
     # -- rejects ----------------------------------------------------------
     @staticmethod
