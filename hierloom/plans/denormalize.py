@@ -24,7 +24,7 @@ from hierloom.operators.clean import clean_parent_record, clean_person_level
 from hierloom.operators.flatten import flatten_records
 from hierloom.operators.decode import Codebook, TerritoryLookup, enrich
 from hierloom.operators.hierarchy import (
-    childless_parents, first_per_key, keys_valid, malformed_rows, nest_parent, valid_rows)
+    childless_parents, first_per_key, malformed_rows, nest_parent, valid_rows)
 from hierloom.operators.schema import conform_to_schema, load_declared_schema
 from hierloom.operators.skew import DEFAULT_HOT_SHARE
 from hierloom.sources.tables import CensusTables

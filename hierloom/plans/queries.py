@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from hierloom import census
 from hierloom.functions.expressions import cast_nested_int, composite_key as key_text, fill_falsy_int
 from hierloom.functions.expressions import sentinel_to_int as to_int
-from hierloom.operators import clean, decode, dictionaries, hierarchy
+from hierloom.operators import decode, dictionaries, hierarchy
 from hierloom.operators.flatten import flatten_records
 from hierloom.operators.schema import to_struct_type
 from hierloom.operators.skew import heavy_keys
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import (
-    STAGE_DWELLING_HOUSEHOLD, STAGE_HOUSEHOLD_PERSON, CensusJob, run_denormalize, subset_tables)
+    STAGE_DWELLING_HOUSEHOLD, STAGE_HOUSEHOLD_PERSON, CensusJob, filter_by_code, run_denormalize,
+    subset_tables)
 from hierloom.session import fresh_location
 from hierloom.sinks import writers
 from hierloom.sources import delimited
@@ -49,11 +50,7 @@ def scan_persons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_persons_by_code(spark: SparkSession, base_dir: str, code: int = 1) -> DataFrame:
     """Persons whose raw tipo_operativo equals ``code`` (street count by default)."""
-    return hierarchy_filter(read_census_tables(spark, base_dir).persons, code)
-
-
-def hierarchy_filter(df: DataFrame, code: int) -> DataFrame:
-    return df.where(F.col("tipo_operativo") == F.lit(code))
+    return filter_by_code(read_census_tables(spark, base_dir).persons, "tipo_operativo", code)
 
 
 def household_key_text(spark: SparkSession, base_dir: str) -> DataFrame:

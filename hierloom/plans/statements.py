@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     folder = resources.files("hierloom.plans").joinpath("sql")
     out = {}
     for item in sorted(folder.iterdir(), key=lambda p: p.name):

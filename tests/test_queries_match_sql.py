@@ -5,10 +5,10 @@ import os
 import pytest
 
 from hierloom.plans import queries
-from hierloom.plans.oracle import oracle_queries
+from hierloom.plans.statements import sql_statements
 from tests.compare import diff, duckdb_rows, spark_rows
 
-SQL = oracle_queries()
+SQL = sql_statements()
 # Queries whose rows are also checked on the table copy with NULL ids,
 # repeated rows and repeated keys.
 ODD = ["denormalize", "nest_dwelling", "first_dwelling_per_id", "childless_households",
