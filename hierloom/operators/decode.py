@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from hierloom import census
 from hierloom.operators.dictionaries import (
     MAX_BROADCAST_ROWS, MAX_MAP_ENTRIES, Codebook, build_territory_lookup, code_as_long,
-    is_canonical_int, local_relation)
+    _sql_literal, is_canonical_int, local_relation)
 
 
 def _code_text(c: Column) -> Column:
@@ -48,8 +48,9 @@ def decode_expr(c: Column, data_type, entries: dict[str, str],
     else:
         pairs = [(k, v) for k, v in entries.items()]
     if pairs:
-        mapping = F.create_map(*[x for k, v in sorted(pairs) for x in (F.lit(k), F.lit(v))])
-        known = F.try_element_at(mapping, c)
+        # One literal map per field, written as a single SQL expression.
+        entries_sql = ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in sorted(pairs))
+        known = F.try_element_at(F.expr(f"map({entries_sql})"), c)
         present = F.coalesce(known, _code_text(c))
     else:
         present = _code_text(c)
@@ -101,6 +102,7 @@ class TerritoryLookup:
     """
 
     def __init__(self, territories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+        self._levels: dict[str, DataFrame] = {}
         checked = build_territory_lookup(territories)
         rows = checked.limit(max_broadcast_rows + 1).collect()
         self.broadcastable = len(rows) <= max_broadcast_rows
@@ -114,9 +116,12 @@ class TerritoryLookup:
 
     def level(self, division: str) -> DataFrame:
         """(code, name) rows of one level, code as BIGINT where it is canonical text."""
-        return (self.frame.where(F.col("division") == division)
+        if division not in self._levels:
+            self._levels[division] = (
+                self.frame.where(F.col("division") == division)
                 .select(code_as_long(F.col("codigo")).alias("code"),
                         F.col("codigo").alias("code_text"), F.col("territorio").alias("name")))
+        return self._levels[division]
 
     def by_code(self, level_order: list[str]) -> DataFrame:
         """(code, name) keyed by code alone: where a code exists at several levels,

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from hierloom.functions.expressions import composite_key
 
 DEFAULT_CAPACITY = 20_000
-# Share of the child rows from which a join key is treated as hot.
+# Share of the child rows from which a join key may be treated as hot.
 DEFAULT_HOT_SHARE = 0.001
+# A key is split off only when it holds this many times a partition's fair
+# share of the rows (the factor adaptive execution uses for skewed partitions).
+SKEW_FACTOR = 5.0
 _SEP = "|"
 
 
@@ -71,8 +74,10 @@ def left_join_split_hot(child: DataFrame, parent: DataFrame, keys: list[str],
                         detect_on: DataFrame | None = None) -> DataFrame:
     """``child LEFT JOIN parent USING keys`` with hot child keys split off.
 
-    ``parent`` must hold at most one row per key, so the broadcast part has at
-    most 1 / hot_share rows. The rest is a sort-merge join whatever the input
+    A key is hot when it holds at least ``hot_share`` of the child rows and
+    at least ``SKEW_FACTOR`` times one shuffle partition's fair share (below
+    that, it does not make a straggler). ``parent`` must hold at most one row
+    per key, so the broadcast part has at most 1 / hot_share rows. The rest is a sort-merge join whatever the input
     sizes, so the plan does not change shape with the data: a parent table is
     never broadcast just because it was small in one run. Hot keys are found on ``detect_on`` (default: the
     child), which lets a caller point detection at a cheap scan of the raw key
@@ -82,7 +87,9 @@ def left_join_split_hot(child: DataFrame, parent: DataFrame, keys: list[str],
     if hot_share is None:
         return child.join(parent.hint("merge"), keys, "left")
     source = child if detect_on is None else detect_on
-    hot_rows = heavy_keys(source, keys, hot_share, capacity).select(*keys).collect()
+    partitions = int(child.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(hot_share, SKEW_FACTOR / max(partitions, 1))
+    hot_rows = heavy_keys(source, keys, threshold, capacity).select(*keys).collect()
     if not hot_rows:
         return child.join(parent.hint("merge"), keys, "left")
     hot = key_in(keys, [tuple(r) for r in hot_rows])
