@@ -183,3 +183,14 @@ def test_subset_run_filters_before_decoding(spark):
     rows = CensusJob(subset_tables(t, "tipo_operativo", 1), hot_share=None).flat_output().collect()
     assert [(r["id_persona"], r["tipo_operativo"], r["has_hogar"]) for r in rows] == [
         (7, "Conteo de personas sin vivienda", False)]
+
+
+def test_hot_household_split_gives_the_same_rows(spark):
+    # One household holds most persons, so it is joined through the broadcast branch.
+    persons = [person(343446, 1, i) for i in range(1, 40)] + [person(3, 1, 1), person(3, 2, 1)]
+    t = tables(spark, persons=persons)
+    split = CensusJob(t, hot_share=0.001).flat_output()
+    plain = CensusJob(t, hot_share=None).flat_output()
+    assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Union") >= 1
