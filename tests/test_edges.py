@@ -194,3 +194,14 @@ def test_hot_household_split_gives_the_same_rows(spark):
     assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Union") >= 1
+
+
+def test_input_partitioning_does_not_change_the_result(spark, small_dir):
+    from hierloom.sources.tables import read_census_tables
+    t = read_census_tables(spark, small_dir)
+    reshuffled = t.with_entities(dwellings=t.dwellings.repartition(7),
+                                 households=t.households.repartition(5, "id_hogar"),
+                                 persons=t.persons.repartition(11))
+    a = CensusJob(t, hot_share=None).flat_output()
+    b = CensusJob(reshuffled, hot_share=None).flat_output()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
