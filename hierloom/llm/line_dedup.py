@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Each line of at least ``MIN_WORDS`` words gets a 60-bit SimHash of its words.
+Each line of at least ``MIN_WORDS`` different words gets a 60-bit SimHash of
+them; each word counts once, so that separators do not make lines look alike.
 Fingerprints within two bits agree in one of three blocks of 20 bits, so lines
 meet in those blocks; there a pair is taken up when few bits differ and the
 lengths allow the asked similarity, and it counts when the edit distance says
@@ -46,7 +47,7 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.select("doc_id", "copy", "pos", normalised(F.col("line")).alias("line"))
     lines = lines.select("doc_id", "copy", "pos", *line_keys(F.col("line")), F.length("line").alias("n_chars"),
-                         F.split("line", " ").alias("words"))
+                         F.array_distinct(F.split("line", " ")).alias("words"))
     keys = ["doc_id", "copy", "pos", "key", "key2", "n_chars"]
     hashed = lines.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("hash"))
     lanes = sum(1 << SHIFTS * lane for lane in range(LANES))
@@ -72,6 +73,11 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     most = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
     distance = lambda limit: F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), limit)  # -1 beyond it
     small = F.least(most, F.lit(SMALL_EDIT))
+    # A cheap look at the words first: lines that SimHash rightly calls near share most of them.
+    word_sets = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
+    both = both.where(F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets)))
+    # Few bytes but much work: dealt out by rows, not by size.
+    both = both.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return both.where((distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))).select("a", "b")
 
 

@@ -26,6 +26,7 @@ from hierloom.session import fresh_location
 
 ARCHIVE_BYTES = 256 << 20  # a new archive begins beyond this size
 READ_BYTES = 8 << 20  # most that is fetched by one read, unless a single record is longer
+TASK_BYTES = 16 << 20  # fetched by each task
 GAP_BYTES = 64 << 10  # unwanted bytes that are read along rather than starting another read
 RECORD_ID = "urn:page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -140,7 +141,8 @@ def read_records(index: DataFrame) -> DataFrame:
             yield fetch(wanted)
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, READ)
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES  # by what is fetched, not by the index's size
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, READ)
 
 
 def archive_and_read(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
