@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A code written as canonical decimal text: the text Spark prints for a BIGINT.
-CANONICAL_INT = r"^-?(0|[1-9][0-9]*)$"
+CANONICAL_INT = r"^(0|-?[1-9][0-9]*)$"
 _CANONICAL_INT_RE = re.compile(CANONICAL_INT)
 
 # Largest codebook gathered as literal lookups; a larger one is decoded with joins.
@@ -91,7 +91,7 @@ def code_as_long(code: Column) -> Column:
 
 
 def is_canonical_int(code: str) -> bool:
-    return bool(_CANONICAL_INT_RE.match(code))
+    return bool(_CANONICAL_INT_RE.match(code)) and -(1 << 63) <= int(code) < 1 << 63
 
 
 @dataclass
@@ -109,6 +109,9 @@ class Codebook:
     @classmethod
     def from_rows(cls, codebook: DataFrame, max_entries: int = MAX_COLLECTED_ENTRIES,
                   exclude_fields: list[str] | tuple[str, ...] = ()) -> "Codebook":
+        conflict = first_conflict(codebook, ["campo", "codigo"], "descripcion")
+        if conflict:
+            raise ValueError(f"codebook: key {conflict} has two different values")
         lookup = build_codebook(codebook)
         if exclude_fields:
             lookup = lookup.where(~F.col("campo").isin(list(exclude_fields)))

@@ -72,7 +72,7 @@ def nest_parent(children: DataFrame, parents: DataFrame, keys: list[str], field:
 def childless_parents(parents: DataFrame, children: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct parent keys that no child row refers to, with ``n_rows`` parent rows each."""
     per_key = parents.where(keys_valid(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    return per_key.join(children.select(*keys), keys, "left_anti")
+    return per_key.join(children.select(*keys).distinct(), keys, "left_anti")  # one row per key, however many children
 
 
 def cogroup_counts(left: DataFrame, right: DataFrame, keys: list[str],

@@ -52,7 +52,7 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(F.lit(table_name).alias("table_name"), "column_name",
                        F.col("__rows").cast("long").alias("rows"),
                        F.col("nulls").cast("long").alias("nulls"),
-                       (F.col("nulls") / F.col("__rows")).alias("null_share"))
+                       F.try_divide("nulls", "__rows").alias("null_share"))
 
 
 def value_counts(df: DataFrame, columns: list[str], null_text: str | None = None) -> DataFrame:

@@ -130,6 +130,15 @@ class CensusJob:
         """The nested output rows, shaped exactly as the declared schema."""
         return conform_to_schema(self.cleaned(persons), self.schema_fields)
 
+    def persons_alone(self) -> DataFrame:
+        """Every output person's own cleaned columns, without the household.
+
+        The joins neither add nor drop a person, so reports on these columns
+        need no join.
+        """
+        persons = valid_rows(self.tables.persons, census.PERSON_KEY)
+        return clean_person_level(self.enrich(persons), self.suppressed_age_label())
+
     def flat_output(self, persons: DataFrame | None = None) -> DataFrame:
         """The output rows in the flat view (``flatten_records`` of ``output``)."""
         return flatten_records(self.cleaned(persons))

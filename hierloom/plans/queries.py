@@ -380,7 +380,7 @@ def heavy_household_keys(spark: SparkSession, base_dir: str, min_share: float =
 
 def age_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of age per region (suppressed excluded)."""
-    out = census_job(spark, base_dir).flat_output().where(F.col("edad") >= 0)
+    out = census_job(spark, base_dir).persons_alone().where(F.col("edad") >= 0)
     q = F.percentile_approx(F.col("edad"), [0.5, 0.9], accuracy)
     agg = out.groupBy(F.col("ubicacion.region").alias("region")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -390,7 +390,7 @@ def age_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_
 
 def distinct_persons_by_commune_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct persons per commune name (repeated rows count once)."""
-    out = census_job(spark, base_dir).flat_output()
+    out = census_job(spark, base_dir).persons_alone()
     return out.groupBy(F.col("ubicacion.comuna").alias("comuna")).agg(
         F.approx_count_distinct(F.struct(*census.PERSON_KEY), rsd).cast("double").alias("persons_estimate"))
 

@@ -1,8 +1,8 @@
 """Census reports over the job's result and its inputs.
 
-Each function takes a ``CensusJob`` and returns a DataFrame. Reports over the
-nested result read ``job.flat_output()`` and keep only the columns they use,
-so column pruning removes the rest of the plan's work.
+Each function takes a ``CensusJob`` and returns a DataFrame. Reports on
+persons' own columns read ``job.persons_alone()``, which needs no join; those
+on households or dwellings as well read ``job.flat_output()``.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ def population_by_region_sex_dwelling_type(job: CensusJob) -> DataFrame:
 
 def population_pyramid(job: CensusJob) -> DataFrame:
     """Persons per region, sex and five-year age band ('suppressed' for -1)."""
-    out = job.flat_output()
+    out = job.persons_alone()
     return count_by(out, {"region": F.col("ubicacion.region"), "sexo": "sexo",
                           "age_band": age_band(F.col("edad"))}, "persons")
 
 
 def sex_by_region(job: CensusJob) -> DataFrame:
     """Counts and shares of output persons by region name and sex."""
-    return distribution(job.flat_output(), {"region": "ubicacion.region", "sexo": "sexo"})
+    return distribution(job.persons_alone(), {"region": "ubicacion.region", "sexo": "sexo"})
 
 
 def household_size_distribution(job: CensusJob) -> DataFrame:
@@ -99,7 +99,7 @@ def basic_services_by_commune(job: CensusJob) -> DataFrame:
 
 def literacy_by_age_band(job: CensusJob) -> DataFrame:
     """Literacy label of persons aged five or more, per age band, with shares."""
-    out = job.flat_output().where(F.col("edad") >= 5)
+    out = job.persons_alone().where(F.col("edad") >= 5)
     counted = count_by(out, {"age_band": age_band(F.col("edad")),
                              "p37_alfabet": "p37_alfabet"}, "persons")
     return with_share(counted, "persons", ["age_band"])
@@ -107,14 +107,14 @@ def literacy_by_age_band(job: CensusJob) -> DataFrame:
 
 def nationality_by_commune(job: CensusJob) -> DataFrame:
     """Persons per commune and nationality label, with the share within the commune."""
-    counted = count_by(job.flat_output(), {"comuna": F.col("ubicacion.comuna"),
+    counted = count_by(job.persons_alone(), {"comuna": F.col("ubicacion.comuna"),
                                            "p27_nacionalidad": "p27_nacionalidad"}, "persons")
     return with_share(counted, "persons", ["comuna"])
 
 
 def religion_by_region(job: CensusJob) -> DataFrame:
     """Persons aged fifteen or more per region and religion label, with shares."""
-    out = job.flat_output().where(F.col("edad") >= 15)
+    out = job.persons_alone().where(F.col("edad") >= 15)
     counted = count_by(out, {"region": F.col("ubicacion.region"),
                              "p31_religion": "p31_religion"}, "persons")
     return with_share(counted, "persons", ["region"])
@@ -125,7 +125,7 @@ def economic_dependency_by_commune(job: CensusJob) -> DataFrame:
     dep_label = job.codebook.label("depend_econ_deficit_hab", "2")
     ind_label = job.codebook.label("depend_econ_deficit_hab", "1")
     c = F.col("depend_econ_deficit_hab")
-    agg = job.flat_output().groupBy(F.col("ubicacion.comuna").alias("comuna")).agg(
+    agg = job.persons_alone().groupBy(F.col("ubicacion.comuna").alias("comuna")).agg(
         F.count(F.lit(1)).alias("persons"),
         F.count(F.when(c == F.lit(dep_label), 1)).alias("dependent"),
         F.count(F.when(c == F.lit(ind_label), 1)).alias("independent"))
@@ -137,7 +137,7 @@ def economic_dependency_by_commune(job: CensusJob) -> DataFrame:
 def head_of_household_profile(job: CensusJob) -> DataFrame:
     """Heads of household per sex and age band, with each sex's share of heads."""
     head = job.codebook.label("parentesco", "1")
-    out = job.flat_output().where(F.col("parentesco") == F.lit(head))
+    out = job.persons_alone().where(F.col("parentesco") == F.lit(head))
     counted = count_by(out, {"sexo": "sexo", "age_band": age_band(F.col("edad"))}, "heads")
     return with_share(counted, "heads", ["sexo"], "share_of_sex")
 

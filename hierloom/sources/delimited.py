@@ -78,4 +78,4 @@ def parse_territory_lines(lines: DataFrame, file_name: str) -> DataFrame:
     return (_clean_lines(lines, file_name)
             .select(F.col("linea").cast("long").alias("linea"), fields.alias("f"))
             .select("linea", strip_ws(F.col("f.codigo")).alias("codigo"),
-                    F.col("f.nombre").alias("nombre")))
+                    F.coalesce("f.nombre", F.lit("")).alias("nombre")))

@@ -10,7 +10,7 @@ from hierloom.operators.schema import SchemaMismatch, conform_to_schema
 from hierloom.plans import quality
 from hierloom.plans.denormalize import CensusJob
 from hierloom.sources.delimited import scan_csv
-from tests.census_rows import DWELLINGS, HOUSEHOLDS, PERSONS, tables
+from tests.census_rows import BOAT, DWELLINGS, HOUSEHOLDS, MILL, PERSONS, tables
 
 
 def person(v, h, p, **kw):
@@ -37,13 +37,13 @@ def flat(job):
 
 def test_two_households_under_one_dwelling(spark):
     t = tables(spark, dwellings=[dwelling(1)],
-               households=[household(1, 1, p12_tenencia_viv=3), household(1, 2, p12_tenencia_viv=9)],
+               households=[household(1, 1, p12_tenencia_viv=2), household(1, 2, p12_tenencia_viv=5)],
                persons=[person(1, 1, 1), person(1, 1, 2), person(1, 2, 1), person(1, 2, 2)])
     job = CensusJob(t, hot_share=None)
     rows = flat(job)
     assert len(rows) == 4
-    assert rows[(1, 1, 2)]["hogar_p12_tenencia_viv"] == "Arrendada con contrato"
-    assert rows[(1, 2, 1)]["hogar_p12_tenencia_viv"] == "Propiedad en sucesión o litigio"
+    assert rows[(1, 1, 2)]["hogar_p12_tenencia_viv"] == "Prestada por la cooperativa"
+    assert rows[(1, 2, 1)]["hogar_p12_tenencia_viv"] == "Comprada en común"
     assert all(r["has_vivienda"] for r in rows.values())
     counts = {r["stage"]: r["elements"] for r in quality.stage_counts(job).collect()}
     assert counts["join_dwelling_household"] == 1
@@ -60,12 +60,12 @@ def test_childless_parents_are_rejected_once(spark):
 
 
 def test_unknown_or_null_territory_gives_si_at_that_level(spark):
-    t = tables(spark, persons=[person(343446, 1, 1, comuna=99999), person(343446, 1, 2, provincia=None)])
+    t = tables(spark, persons=[person(BOAT, 1, 1, comuna=99999), person(BOAT, 1, 2, provincia=None)])
     rows = flat(CensusJob(t, hot_share=None))
-    assert rows[(343446, 1, 1)]["ubicacion"].asDict() == {
-        "region": "Metropolitana de Santiago", "provincia": "Santiago", "comuna": "S/I"}
-    assert rows[(343446, 1, 2)]["ubicacion"]["provincia"] == "S/I"
-    assert rows[(343446, 1, 2)]["ubicacion"]["comuna"] == "Recoleta"
+    assert rows[(BOAT, 1, 1)]["ubicacion"].asDict() == {
+        "region": "Islas Lirio", "provincia": "Bahía Menor", "comuna": "S/I"}
+    assert rows[(BOAT, 1, 2)]["ubicacion"]["provincia"] == "S/I"
+    assert rows[(BOAT, 1, 2)]["ubicacion"]["comuna"] == "Puerto Añil"
 
 
 def test_csv_header_is_not_an_entry(spark, tmp_path):
@@ -76,50 +76,50 @@ def test_csv_header_is_not_an_entry(spark, tmp_path):
 
 
 def test_null_takes_the_na_label_or_stays_null(spark):
-    t = tables(spark, dwellings=[dwelling(343446, p2_tipo_vivienda=None)],
-               persons=[person(343446, 1, 1, sexo=None, p37_alfabet=None)])
-    r = flat(CensusJob(t, hot_share=None))[(343446, 1, 1)]
-    assert r["hogar_vivienda_p2_tipo_vivienda"] == "No aplica"
+    t = tables(spark, dwellings=[dwelling(BOAT, p2_tipo_vivienda=None)],
+               persons=[person(BOAT, 1, 1, sexo=None, p37_alfabet=None)])
+    r = flat(CensusJob(t, hot_share=None))[(BOAT, 1, 1)]
+    assert r["hogar_vivienda_p2_tipo_vivienda"] == "Sin tipo"
     assert r["sexo"] is None
     assert r["p37_alfabet"] is None  # its NA label is empty
 
 
 def test_code_without_entry_passes_through_as_text(spark):
-    t = tables(spark, dwellings=[dwelling(343446, p2_tipo_vivienda=2)])
-    r = flat(CensusJob(t, hot_share=None))[(343446, 1, 1)]
-    assert r["hogar_vivienda_p2_tipo_vivienda"] == "2"
+    t = tables(spark, dwellings=[dwelling(BOAT, p2_tipo_vivienda=9)])
+    r = flat(CensusJob(t, hot_share=None))[(BOAT, 1, 1)]
+    assert r["hogar_vivienda_p2_tipo_vivienda"] == "9"
 
 
 def test_household_without_dwelling_keeps_persons(spark):
-    t = tables(spark, dwellings=[], persons=[person(343446, 1, 1)])
-    r = flat(CensusJob(t, hot_share=None))[(343446, 1, 1)]
+    t = tables(spark, dwellings=[], persons=[person(BOAT, 1, 1)])
+    r = flat(CensusJob(t, hot_share=None))[(BOAT, 1, 1)]
     assert r["has_hogar"] and not r["has_vivienda"]
     assert r["hogar_vivienda_cant_hog"] is None  # never a struct of defaults
 
 
 def test_person_without_household_gets_no_dwelling(spark):
-    t = tables(spark, households=[], persons=[person(343446, 1, 1)])
-    r = flat(CensusJob(t, hot_share=None))[(343446, 1, 1)]
+    t = tables(spark, households=[], persons=[person(BOAT, 1, 1)])
+    r = flat(CensusJob(t, hot_share=None))[(BOAT, 1, 1)]
     assert not r["has_hogar"] and not r["has_vivienda"]
 
 
 def test_duplicate_parents_never_multiply_children(spark):
-    dups = [dwelling(343446, p2_tipo_vivienda=1), dwelling(343446, p2_tipo_vivienda=None),
-            dwelling(343446, p2_tipo_vivienda=1)]
-    t = tables(spark, dwellings=dups, persons=[person(343446, 1, 1)])
+    dups = [dwelling(BOAT, p2_tipo_vivienda=4), dwelling(BOAT, p2_tipo_vivienda=None),
+            dwelling(BOAT, p2_tipo_vivienda=4)]
+    t = tables(spark, dwellings=dups, persons=[person(BOAT, 1, 1)])
     for _ in range(2):
         rows = flat(CensusJob(t, hot_share=None))
         assert len(rows) == 1
         # NULL sorts below any value, so the NULL version wins every time.
-        assert rows[(343446, 1, 1)]["hogar_vivienda_p2_tipo_vivienda"] == "No aplica"
+        assert rows[(BOAT, 1, 1)]["hogar_vivienda_p2_tipo_vivienda"] == "Sin tipo"
 
 
 def test_child_with_null_id_is_rejected(spark):
-    t = tables(spark, persons=[person(343446, 1, None), person(343446, 1, 1)])
+    t = tables(spark, persons=[person(BOAT, 1, None), person(BOAT, 1, 1)])
     job = CensusJob(t, hot_share=None)
-    assert list(flat(job)) == [(343446, 1, 1)]
+    assert list(flat(job)) == [(BOAT, 1, 1)]
     rejects = job.household_rejects().where(F.col("reason") == "null_key").collect()
-    assert [(r["id_vivienda"], r["id_persona"], r["n_records"]) for r in rejects] == [(343446, None, 1)]
+    assert [(r["id_vivienda"], r["id_persona"], r["n_records"]) for r in rejects] == [(BOAT, None, 1)]
 
 
 def test_household_count_defaults(spark):
@@ -131,12 +131,12 @@ def test_household_count_defaults(spark):
 
 
 def test_null_age_stays_null_and_text_age_fails(spark):
-    t = tables(spark, persons=[person(343446, 1, 1, edad=None)])
-    assert flat(CensusJob(t, hot_share=None))[(343446, 1, 1)]["edad"] is None
+    t = tables(spark, persons=[person(BOAT, 1, 1, edad=None)])
+    assert flat(CensusJob(t, hot_share=None))[(BOAT, 1, 1)]["edad"] is None
     from hierloom.functions.expressions import sentinel_to_int
     bad = spark.createDataFrame([("abc",)], "edad string")
     with pytest.raises(Exception):
-        bad.select(sentinel_to_int(F.col("edad"), "Valor suprimido por anonimización")).collect()
+        bad.select(sentinel_to_int(F.col("edad"), "Dato reservado")).collect()
 
 
 def test_conflicting_dictionary_entries_fail(spark):
@@ -144,22 +144,42 @@ def test_conflicting_dictionary_entries_fail(spark):
     cb = spark.createDataFrame(rows, "campo string, codigo string, descripcion string")
     with pytest.raises(Exception):
         Codebook.from_rows(cb)
-    terr = [("13", "Región", "A"), ("13", "Región", "B")]
+    terr = [("4", "Región", "A"), ("4", "Región", "B")]
     with pytest.raises(Exception):
         CensusJob(tables(spark, territories=terr), hot_share=None)
 
 
+@pytest.mark.parametrize("max_entries", [1, 1000])
+def test_conflict_in_an_unused_field_fails_at_any_size(spark, max_entries):
+    rows = [("sexo", "2", "Femenino"), ("unused", "1", "one"), ("unused", "1", "another")]
+    cb = spark.createDataFrame(rows, "campo string, codigo string, descripcion string")
+    with pytest.raises(ValueError, match="unused"):
+        Codebook.from_rows(cb, max_entries=max_entries, exclude_fields=["unused"])
+
+
+def test_only_the_exact_text_of_a_number_is_its_code(spark):
+    from tests.census_rows import CODEBOOK
+    odd = [("sexo", "-0", "minus zero"), ("sexo", "12345678901234567890", "beyond any value")]
+    job = CensusJob(tables(spark, persons=[person(BOAT, 1, 1, sexo=0)], codebook=CODEBOOK + odd), hot_share=None)
+    assert flat(job)[(BOAT, 1, 1)]["sexo"] == "0"
+
+
+def test_null_shares_of_an_empty_table(spark):
+    from hierloom.operators.reports import null_counts
+    assert [r["null_share"] for r in null_counts(spark.createDataFrame([], "a int"), "t").collect()] == [None]
+
+
 def test_identical_repeated_entries_collapse(spark):
     from tests.census_rows import CODEBOOK
     cb = spark.createDataFrame(CODEBOOK + CODEBOOK[:3], "campo string, codigo string, descripcion string")
-    assert Codebook.from_rows(cb).entries["tipo_operativo"]["2"] == "Vivienda particular"
+    assert Codebook.from_rows(cb).entries["tipo_operativo"]["2"] == "Hogar fijo"
 
 
 def test_rejects_are_valid_json_with_accents(spark):
-    t = tables(spark, dwellings=DWELLINGS + [dwelling(9, region=11)], persons=[person(343446, 1, None)] + PERSONS)
+    t = tables(spark, dwellings=DWELLINGS + [dwelling(9, region=15)], persons=[person(BOAT, 1, None)] + PERSONS)
     job = CensusJob(t, hot_share=None)
     recs = [json.loads(x) for r in job.dwelling_rejects().collect() for x in r["records"]]
-    assert recs[0]["ubicacion"]["region"] == "Aysén del General Carlos Ibáñez del Campo"
+    assert recs[0]["ubicacion"]["region"] == "Sierra Honda"
 
 
 def test_schema_refuses_extra_fields_and_null_required(spark):
@@ -179,15 +199,15 @@ def test_missing_nullable_field_becomes_null(spark):
 
 def test_subset_run_filters_before_decoding(spark):
     from hierloom.plans.denormalize import subset_tables
-    t = tables(spark, persons=PERSONS + [person(343446, 1, 7, tipo_operativo=1)])
+    t = tables(spark, persons=PERSONS + [person(BOAT, 1, 7, tipo_operativo=1)])
     rows = CensusJob(subset_tables(t, "tipo_operativo", 1), hot_share=None).flat_output().collect()
     assert [(r["id_persona"], r["tipo_operativo"], r["has_hogar"]) for r in rows] == [
-        (7, "Conteo de personas sin vivienda", False)]
+        (7, "Persona en tránsito", False)]
 
 
 def test_hot_household_split_gives_the_same_rows(spark):
     # One household holds most persons, so it is joined through the broadcast branch.
-    persons = [person(343446, 1, i) for i in range(1, 40)] + [person(3, 1, 1), person(3, 2, 1)]
+    persons = [person(BOAT, 1, i) for i in range(1, 40)] + [person(MILL, 1, 1), person(MILL, 2, 1)]
     t = tables(spark, persons=persons)
     split = CensusJob(t, hot_share=0.001).flat_output()
     plain = CensusJob(t, hot_share=None).flat_output()

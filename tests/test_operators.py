@@ -126,5 +126,5 @@ def test_streaming_job_restarts_without_repeats(spark, tmp_path):
     run()
     run()
     out = spark.read.parquet(f"{location}/data")
-    assert out.count() == 3
+    assert out.count() == 1 + t.persons.count()
     assert out.select(F.count_distinct("id_vivienda")).first()[0] == 2
