@@ -76,9 +76,10 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     # A cheap look at the words first: lines that SimHash rightly calls near share most of them.
     word_sets = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
     both = both.where(F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets)))
-    # Few bytes but much work: dealt out by rows, not by size.
-    both = both.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return both.where((distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))).select("a", "b")
+    # Few bytes but much work, so it is dealt out by rows; storing the answers keeps the work behind that.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))
+    return stored(both.repartition(parts).select("a", "b", near.alias("near")), "compared-lines").where("near").select("a", "b")
 
 
 def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -102,7 +103,6 @@ def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> Da
     first = shared.groupBy("block").agg(F.min("line_id").alias("b"))
     tied = _verified(shared.join(first, "block").where("line_id <> b").select(
         F.col("line_id").alias("a"), "b").distinct(), line_texts, similarity)
-    tied = stored(tied, "tied-lines")
     groups = connected_components(tied)
     placed = stored(shared.join(groups, shared["line_id"] == groups["node"], "left").select(
         "line_id", "print", "n_chars", "block", F.coalesce("component", "line_id").alias("component")), "placed-lines")
