@@ -132,3 +132,18 @@ class Codebook:
         rows = (self.frame.where((F.col("campo") == campo) & (F.col("codigo") == codigo))
                 .select("descripcion").collect())
         return rows[0][0] if rows else None
+
+
+def codebook_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Entries in which two codebooks differ: ``added``, ``removed`` or ``relabelled``, with both labels.
+
+    Identical repeated entries count once; several labels of a new key are
+    entries of their own.
+    """
+    before = old.select("campo", "codigo", F.struct(F.col("descripcion").alias("label")).alias("old")).distinct()
+    after = new.select("campo", "codigo", F.struct(F.col("descripcion").alias("label")).alias("new")).distinct()
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old.label").eqNullSafe(F.col("new.label")), "relabelled"))
+    return before.join(after, ["campo", "codigo"], "full").select(
+        "campo", "codigo", change.alias("change"), F.col("old.label").alias("old_label"),
+        F.col("new.label").alias("new_label")).where("change is not null")

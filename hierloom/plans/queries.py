@@ -428,3 +428,17 @@ def population_by_commune_stream(spark: SparkSession, base_dir: str) -> DataFram
         start(census_job(spark, base_dir, hot_share=None), _person_source(spark, base_dir),
               location).awaitTermination()
     return writers.read_table(spark, f"{location}/table")
+
+
+def occupancy_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.occupancy_by_region(census_job(spark, base_dir))
+
+
+def persons_per_dwelling_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.persons_per_dwelling_type(census_job(spark, base_dir))
+
+
+def codebook_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries in which the extended codebook lines differ from the codebook in use."""
+    old = scan_parquet(spark, table_path(base_dir, "codebook"), ["campo", "codigo", "descripcion"])
+    return dictionaries.codebook_changes(old, parse_codebook_lines(spark, base_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hierloom import census
 from hierloom.functions.expressions import age_band
 from hierloom.operators.decode import resolve_territory
+from hierloom.operators.hierarchy import valid_rows
 from hierloom.operators.reports import count_by, distribution, top_n, with_share
 from hierloom.plans.denormalize import CensusJob
 
@@ -172,3 +173,28 @@ def distribution_dashboards(job: CensusJob) -> DataFrame:
     counted = rows.groupBy(F.col("d.dashboard").alias("dashboard"), "region", "sexo",
                            F.col("d.answer").alias("answer")).agg(F.count(F.lit(1)).alias("persons"))
     return with_share(counted, "persons", ["dashboard", "region"])
+
+
+def occupancy_by_region(job: CensusJob) -> DataFrame:
+    """Dwellings per region, occupancy state and kind of enumeration."""
+    dwellings = job.enrich(job.dwelling_winners())
+    return count_by(dwellings, {"region": F.col("ubicacion.region"), "p3a_estado_ocupacion": "p3a_estado_ocupacion",
+                                "tipo_operativo": "tipo_operativo"}, "dwellings")
+
+
+def persons_per_dwelling_type(job: CensusJob) -> DataFrame:
+    """Households and persons per region and type of their dwelling; both NULL where there is no dwelling.
+
+    Persons are counted per household before any join. A person whose
+    household is missing has no dwelling, even if the dwelling exists.
+    """
+    keys = census.HOUSEHOLD_KEY
+    households = valid_rows(job.tables.households, keys).select(*keys).distinct().withColumn("households", F.lit(1))
+    persons = valid_rows(job.tables.persons, census.PERSON_KEY).groupBy(*keys).agg(F.count("*").alias("persons"))
+    counted = households.join(persons, keys, "full").select(
+        F.when(F.col("households") == 1, F.col("id_vivienda")).alias("id_vivienda"), "households", "persons")
+    counted = counted.groupBy("id_vivienda").agg(F.sum("households").alias("households"), F.sum("persons").alias("persons"))
+    dwellings = job.enrich(job.dwelling_winners()).select(
+        "id_vivienda", F.col("ubicacion.region").alias("region"), "p2_tipo_vivienda")
+    return counted.join(dwellings, "id_vivienda", "left").groupBy("region", "p2_tipo_vivienda").agg(
+        F.coalesce(F.sum("households"), F.lit(0)).alias("households"), F.coalesce(F.sum("persons"), F.lit(0)).alias("persons"))
