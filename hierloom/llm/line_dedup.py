@@ -22,7 +22,8 @@ from hierloom.llm.tables import connected_components, stored, texts
 # Shorter lines are everyday phrases rather than copied passages; they are never removed.
 MIN_WORDS = 5
 LANES, SHIFTS = 3, 20
-BLOCKS = 3
+LANE_BITS = SHIFTS + 1
+LANE_ONES = sum(1 << LANE_BITS * lane for lane in range(LANES))
 # Of 60 bits; near lines that share a block differ in about 5, unrelated ones in about 20.
 MAX_BITS = 10
 # Lines whose text is looked up through a broadcast of their keys (24 bytes each); more are joined by shuffle.
@@ -42,7 +43,9 @@ def line_keys(line: Column) -> tuple[Column, Column]:
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``copy``, ``pos``, both line keys, ``n_chars`` and ``print`` of each compared line.
 
-    Counts of three fingerprint bits share one long sum, 20 bits each.
+    Counts of three fingerprint bits share one long sum, in lanes of 21 bits.
+    Adding to each lane what lifts a majority to 2^20 sets its top bit, so the
+    three bits are read at once.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.select("doc_id", "copy", "pos", normalised(F.col("line")).alias("line"))
@@ -50,14 +53,12 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
                          F.array_distinct(F.split("line", " ")).alias("words"))
     keys = ["doc_id", "copy", "pos", "key", "key2", "n_chars"]
     hashed = lines.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("hash"))
-    lanes = sum(1 << SHIFTS * lane for lane in range(LANES))
     sums = hashed.groupBy(*keys).agg(F.count("*").alias("n"), *(
-        F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(lanes))).alias(f"bits{i}") for i in range(SHIFTS)))
-    sums = sums.where(F.col("n") >= MIN_WORDS)
-    full = (1 << SHIFTS) - 1
-    bits = [F.when(F.shiftright(f"bits{i}", SHIFTS * lane).bitwiseAND(F.lit(full)) * 2 > F.col("n"),
-                   F.lit(1 << SHIFTS * lane + i)).otherwise(F.lit(0).cast("long"))
-            for lane in range(LANES) for i in range(SHIFTS)]
+        F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(LANE_ONES))).alias(f"bits{i}") for i in range(SHIFTS)))
+    lift = (F.lit(1 << SHIFTS) - F.floor(F.col("n") / 2) - 1) * F.lit(LANE_ONES)
+    sums = sums.where(F.col("n") >= MIN_WORDS).withColumn("lift", lift)
+    bits = [F.shiftleft(F.shiftright(F.col(f"bits{i}") + F.col("lift"), SHIFTS).bitwiseAND(F.lit(LANE_ONES)), i)
+            for i in range(SHIFTS)]
     return sums.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
 
 
@@ -84,9 +85,8 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
 
 def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of the distinct ``lines`` (``line_id``) that are near copies of others."""
-    width = LANES * SHIFTS // BLOCKS
-    blocks = F.array(*(F.shiftright("print", width * k).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(k << width)
-                       for k in range(BLOCKS)))
+    blocks = F.array(*(F.shiftright("print", LANE_BITS * k).bitwiseAND(F.lit((1 << SHIFTS) - 1)) + F.lit(k << SHIFTS)
+                       for k in range(LANES)))
     met = lines.select("line_id", "print", "n_chars", F.explode(blocks).alias("block"))
     shared = stored(met.alias("a").join(
         met.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.line_id") != F.col("b.line_id"))
