@@ -130,13 +130,13 @@ class CensusJob:
         """The nested output rows, shaped exactly as the declared schema."""
         return conform_to_schema(self.cleaned(persons), self.schema_fields)
 
-    def persons_alone(self) -> DataFrame:
+    def persons_alone(self, persons: DataFrame | None = None) -> DataFrame:
         """Every output person's own cleaned columns, without the household.
 
         The joins neither add nor drop a person, so reports on these columns
-        need no join.
+        need no join. ``persons`` (raw rows) may carry further columns.
         """
-        persons = valid_rows(self.tables.persons, census.PERSON_KEY)
+        persons = valid_rows(self.tables.persons if persons is None else persons, census.PERSON_KEY)
         return clean_person_level(self.enrich(persons), self.suppressed_age_label())
 
     def flat_output(self, persons: DataFrame | None = None) -> DataFrame:
@@ -200,6 +200,35 @@ class CensusJob:
     def rejects(self) -> DataFrame:
         return self.dwelling_rejects().unionByName(self.household_rejects())
 
+    def _record_per_row(self, stage: str, reason: str, rows: DataFrame) -> DataFrame:
+        ids = [F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c) for c in census.PERSON_KEY]
+        return rows.select(F.lit(stage).alias("stage"), F.lit(reason).alias("reason"), *ids,
+                           self._as_json(rows).alias("record"))
+
+    def reject_records(self) -> dict[str, DataFrame]:
+        """Each stage's rejects with one row per rejected raw row, decoded as JSON in ``record``.
+
+        A household that no person refers to carries its dwelling. Nothing is
+        gathered per key, so a key stored any number of times is no burden.
+        """
+        t = self.tables
+        households = valid_rows(t.households, census.HOUSEHOLD_KEY)
+        persons = valid_rows(t.persons, census.PERSON_KEY)
+        empty_dwellings = t.dwellings.join(
+            households.select(*census.DWELLING_KEY).distinct(), census.DWELLING_KEY, "left_anti").select(*t.dwellings.columns)
+        empty_households = households.join(
+            persons.select(*census.HOUSEHOLD_KEY).distinct(), census.HOUSEHOLD_KEY, "left_anti").select(*households.columns)
+        found = [
+            (STAGE_DWELLING_HOUSEHOLD, "no_child", self.enrich(empty_dwellings)),
+            (STAGE_DWELLING_HOUSEHOLD, "null_key", self.enrich(malformed_rows(t.households, census.HOUSEHOLD_KEY))),
+            (STAGE_HOUSEHOLD_PERSON, "no_child", self.nest_dwelling(empty_households)),
+            (STAGE_HOUSEHOLD_PERSON, "null_key", self.enrich(malformed_rows(t.persons, census.PERSON_KEY)))]
+        stages = {}
+        for stage, reason, rows in found:
+            records = self._record_per_row(stage, reason, rows)
+            stages[stage] = stages[stage].unionByName(records) if stage in stages else records
+        return stages
+
 
 def filter_by_code(df: DataFrame, column: str, code) -> DataFrame:
     """Rows whose raw ``column`` equals ``code``; NULL never matches. Use before decoding,
@@ -215,6 +244,12 @@ def subset_tables(tables: CensusTables, column: str = "tipo_operativo", code=1)
         persons=filter_by_code(tables.persons, column, code))
 
 
+def first_household_tables(tables: CensusTables) -> CensusTables:
+    """``tables`` with only the household of the smallest id in each dwelling; households with a NULL id stay."""
+    valid = valid_rows(tables.households, census.HOUSEHOLD_KEY)
+    first = valid.groupBy(*census.DWELLING_KEY).agg(F.min("id_hogar").alias("id_hogar"))
+    kept = valid.join(first, census.HOUSEHOLD_KEY, "left_semi").select(*valid.columns)
+    return tables.with_entities(households=kept.unionByName(malformed_rows(tables.households, census.HOUSEHOLD_KEY)))
 
 
 def run_denormalize(job: CensusJob, location: str) -> str:
@@ -222,12 +257,20 @@ def run_denormalize(job: CensusJob, location: str) -> str:
 
     The output rows and both reject sets are written under one new version,
     which is committed last, so readers see either the previous run or this
-    one, never a mix or a partial write.
+    one, never a mix or a partial write. The run's counts are stored with the
+    commit. They are taken from the inputs and the written files, so work
+    repeated after a failure counts once.
     """
     from hierloom.sinks.writers import commit_version, new_version, write_rejects, write_table
+    spark, tables = job.tables.persons.sparkSession, job.tables
     version = new_version()
     write_table(job.output(), location, version, commit=False)
-    write_rejects({STAGE_DWELLING_HOUSEHOLD: job.dwelling_rejects(),
-                   STAGE_HOUSEHOLD_PERSON: job.household_rejects()}, location, version)
-    commit_version(job.tables.persons.sparkSession, location, version)
+    rejects = write_rejects({STAGE_DWELLING_HOUSEHOLD: job.dwelling_rejects(),
+                             STAGE_HOUSEHOLD_PERSON: job.household_rejects()}, location, version)
+    counts = {f"{name}_read": getattr(tables, name).count() for name in census.TABLE_COLUMNS}
+    counts["table_written"] = spark.read.parquet(f"{location}/data/{version}").count()
+    for stage, path in rejects.items():
+        found = spark.read.schema("n_records long").json(path)
+        counts[f"rejects_{stage}"] = found.agg(F.coalesce(F.sum("n_records"), F.lit(0))).first()[0]
+    commit_version(spark, location, version, counts)
     return version

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hierloom import census
 from hierloom.operators.decode import resolve_territory
 from hierloom.operators.hierarchy import (
-    childless_parents, keys_valid, malformed_rows, valid_rows)
+    childless_parents, first_per_key, keys_valid, malformed_rows, valid_rows)
 from hierloom.operators.reports import null_counts, top_n, value_counts
 from hierloom.operators.skew import left_join_split_hot
 from hierloom.plans.denormalize import (
@@ -285,3 +285,35 @@ def territory_lint(territories: DataFrame) -> DataFrame:
                 .where(F.col("copies") > 1).join(levels, "codigo")
                 .select("codigo", "division", F.lit("repeated").alias("issue"), "levels"))
     return multi.unionByName(repeated)
+
+
+def consistency_violations(job: CensusJob) -> DataFrame:
+    """Rules that dwellings, households and persons break together, one row per rule and unit.
+
+    ``heads``: an ordinary household with persons has not exactly one head.
+    ``single_person``: a household classed as one person has not exactly one.
+    ``unoccupied``: persons live in a dwelling recorded as unoccupied.
+    ``territory``: a commune lies outside its province, or a province outside
+    its region, by their codes. Rows with a NULL id of their own are left out.
+    """
+    keys = {"dwellings": census.DWELLING_KEY, "households": census.HOUSEHOLD_KEY, "persons": census.PERSON_KEY}
+    rows = {name: valid_rows(df, keys[name]) for name, df in _entities(job).items()}
+
+    def broken(rule: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(rule).alias("rule"), *(
+            F.col(c) if c in df.columns else F.lit(None).cast("long").alias(c) for c in census.PERSON_KEY))
+
+    heads = rows["persons"].groupBy(*census.PERSON_KEY).agg(
+        F.coalesce(F.bool_or(F.col("parentesco") == 1), F.lit(False)).alias("head"))
+    members = heads.groupBy(*census.HOUSEHOLD_KEY).agg(F.count("*").alias("persons"), F.count_if("head").alias("heads"))
+    households = first_per_key(rows["households"], census.HOUSEHOLD_KEY).select(
+        *census.HOUSEHOLD_KEY, "tipo_operativo", "tipologia_hogar").join(members, census.HOUSEHOLD_KEY, "left")
+    unoccupied = first_per_key(rows["dwellings"], census.DWELLING_KEY).where("p3a_estado_ocupacion = 2")
+    lived_in = rows["persons"].select(*census.DWELLING_KEY).distinct()
+    outside = (F.floor(F.col("comuna") / 100) != F.col("provincia")) | (F.floor(F.col("provincia") / 10) != F.col("region"))
+    return _union([
+        broken("heads", households.where("tipo_operativo = 2 and heads <> 1").select(*census.HOUSEHOLD_KEY)),
+        broken("single_person", households.where("tipologia_hogar = 1 and coalesce(persons, 0) <> 1").select(
+            *census.HOUSEHOLD_KEY)),
+        broken("unoccupied", unoccupied.join(lived_in, census.DWELLING_KEY, "left_semi").select(*census.DWELLING_KEY)),
+        *(broken("territory", df.where(outside).select(*keys[name]).distinct()) for name, df in rows.items())])

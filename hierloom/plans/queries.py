@@ -25,12 +25,12 @@ from hierloom.operators.schema import to_struct_type
 from hierloom.operators.skew import heavy_keys
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import (
-    STAGE_DWELLING_HOUSEHOLD, STAGE_HOUSEHOLD_PERSON, CensusJob, filter_by_code, run_denormalize,
-    subset_tables)
+    STAGE_DWELLING_HOUSEHOLD, STAGE_HOUSEHOLD_PERSON, CensusJob, filter_by_code, first_household_tables,
+    run_denormalize, subset_tables)
 from hierloom.session import fresh_location
 from hierloom.sinks import writers
 from hierloom.sources import delimited
-from hierloom.sources.tables import read_census_tables, scan_parquet, table_path
+from hierloom.sources.tables import CensusTables, read_census_tables, scan_parquet, table_path
 
 
 def census_job(spark: SparkSession, base_dir: str, **options) -> CensusJob:
@@ -240,12 +240,29 @@ def ungroup_persons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def denormalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job; writes table and rejects, returns the table read back (flat view)."""
-    job = census_job(spark, base_dir)
+    return denormalize_tables(read_census_tables(spark, base_dir))
+
+
+def denormalize_tables(tables: CensusTables) -> DataFrame:
+    """The whole job on ``tables``, whatever they were read from."""
+    spark = tables.persons.sparkSession
     location = fresh_location(spark, "denormalize")
-    run_denormalize(job, location)
+    run_denormalize(CensusJob(tables), location)
     return flatten_records(writers.read_table(spark, location))
 
 
+def denormalize_first_household(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole job with only one household per dwelling, that of the smallest id, in the joins."""
+    return denormalize_tables(first_household_tables(read_census_tables(spark, base_dir)))
+
+
+def denormalize_run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole job and return what it read, wrote and rejected, as stored with its output."""
+    location = fresh_location(spark, "denormalize_counts")
+    version = run_denormalize(census_job(spark, base_dir), location)
+    return writers.read_counts(spark, location, version)
+
+
 def denormalize_subset(spark: SparkSession, base_dir: str, code: int = 1) -> DataFrame:
     """The job on one kind of enumeration, written as JSON Lines and read back."""
     tables = subset_tables(read_census_tables(spark, base_dir), "tipo_operativo", code)
@@ -316,6 +333,14 @@ def write_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).option("mode", "FAILFAST").json(list(paths.values()))
 
 
+def reject_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rejected row, decoded, written as a JSON line to its stage's folder and read back."""
+    paths = writers.write_rejects(census_job(spark, base_dir).reject_records(),
+                                  fresh_location(spark, "reject_records"), writers.new_version())
+    schema = "stage string, reason string, id_vivienda bigint, id_hogar bigint, id_persona bigint, record string"
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(list(paths.values()))
+
+
 # -- reports and checks (see hierloom.plans.reports and hierloom.plans.quality) ----
 
 def _job_query(fn, **kwargs):
@@ -343,7 +368,12 @@ head_of_household_profile = _job_query(reports.head_of_household_profile)
 largest_dwellings = _job_query(reports.largest_dwellings)
 distribution_dashboards = _job_query(reports.distribution_dashboards)
 
+public_use_persons = _job_query(reports.public_use_persons)
+territorial_indicators = _job_query(reports.territorial_indicators)
+household_composition = _job_query(reports.household_composition)
+
 stage_counts = _job_query(quality.stage_counts)
+consistency_violations = _job_query(quality.consistency_violations)
 distinct_keys_approx = _job_query(quality.distinct_keys_approx)
 hot_keys = _job_query(quality.hot_keys)
 declared_vs_enumerated_persons = _job_query(quality.declared_vs_enumerated_persons)

@@ -7,13 +7,15 @@ on households or dwellings as well read ``job.flat_output()``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom import census
-from hierloom.functions.expressions import age_band
-from hierloom.operators.decode import resolve_territory
-from hierloom.operators.hierarchy import valid_rows
+from hierloom.functions.expressions import age_band, sentinel_to_int
+from hierloom.operators.decode import decode_columns, resolve_territory
+from hierloom.operators.hierarchy import first_per_key, valid_rows
 from hierloom.operators.reports import count_by, distribution, top_n, with_share
 from hierloom.plans.denormalize import CensusJob
 
@@ -198,3 +200,74 @@ def persons_per_dwelling_type(job: CensusJob) -> DataFrame:
         "id_vivienda", F.col("ubicacion.region").alias("region"), "p2_tipo_vivienda")
     return counted.join(dwellings, "id_vivienda", "left").groupBy("region", "p2_tipo_vivienda").agg(
         F.coalesce(F.sum("households"), F.lit(0)).alias("households"), F.coalesce(F.sum("persons"), F.lit(0)).alias("persons"))
+
+
+PUBLIC_VALUES = ["comuna", "sexo", "edad", "p27_nacionalidad", "p31_religion"]
+
+
+def _mark_rare(persons: DataFrame, k: int) -> DataFrame:
+    """Add ``rare``: whether fewer than ``k`` distinct persons share the row's public values (NULL is a value)."""
+    sizes = persons.select(*PUBLIC_VALUES, *census.PERSON_KEY).distinct().groupBy(*PUBLIC_VALUES).count()
+    cells = sizes.where(F.col("count") < k).select(*(F.col(c).alias(f"rare_{c}") for c in PUBLIC_VALUES),
+                                                   F.lit(True).alias("rare"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"rare_{c}")) for c in PUBLIC_VALUES))
+    return persons.join(cells, same, "left").select(*persons.columns, F.coalesce("rare", F.lit(False)).alias("rare"))
+
+
+def public_use_persons(job: CensusJob, k: int = 5) -> DataFrame:
+    """Persons for publication: at least ``k`` share each combination of place, sex, age, nationality and religion.
+
+    Rows of rarer combinations first lose age, nationality and religion; those
+    still rare after that are withheld.
+    """
+    persons = job.persons_alone().select(*census.PERSON_KEY, F.col("ubicacion.comuna").alias("comuna"),
+                                         *PUBLIC_VALUES[1:])
+    hidden = {"edad": F.lit(census.SUPPRESSED_AGE).cast("long")}
+    for field in ("p27_nacionalidad", "p31_religion"):
+        label = job.codebook.label(field, census.SUPPRESSED_CODE)
+        hidden[field] = F.lit(census.SUPPRESSED_CODE if label is None else label)
+    marked = _mark_rare(persons, k)
+    coarse = marked.select(*(F.when(F.col("rare"), hidden[c]).otherwise(F.col(c)).alias(c) if c in hidden else c
+                             for c in persons.columns))
+    return _mark_rare(coarse, k).where(~F.col("rare")).drop("rare")
+
+
+def territorial_indicators(job: CensusJob) -> DataFrame:
+    """Persons, ages, households and dwellings of every commune, province and region and the whole country.
+
+    Persons are summed per household and place first, so the counts of
+    distinct households run over far fewer rows.
+    """
+    raw = job.tables.persons.withColumn("woman", F.coalesce(F.col("sexo") == 2, F.lit(False)))
+    age, places = F.col("edad"), list(census.TERRITORY_LEVELS)
+    per_household = job.persons_alone(raw).groupBy(
+        *(F.col(f"{census.LOCATION_FIELD}.{c}").alias(c) for c in places), *census.HOUSEHOLD_KEY).agg(
+        F.count("*").alias("persons"), F.count_if("woman").alias("women"),
+        F.count_if(age.between(0, 14)).alias("aged_0_14"), F.count_if(age >= 65).alias("aged_65_plus"),
+        F.sum(F.when(age >= 0, age)).alias("years"), F.count_if(age >= 0).alias("aged"))
+    level = F.element_at(F.array(*map(F.lit, ["comuna", "provincia", None, "region", None, None, None, "pais"])),
+                         (F.grouping_id() + 1).cast("int"))
+    sums = [F.sum(c).alias(c) for c in ("persons", "women", "aged_0_14", "aged_65_plus")]
+    return per_household.rollup(*places).agg(
+        level.alias("level"), *sums, F.try_divide(F.sum("years"), F.sum("aged")).cast("double").alias("mean_age"),
+        F.count_distinct(*census.HOUSEHOLD_KEY).alias("households"),
+        F.count_distinct(*census.DWELLING_KEY).alias("dwellings")).select(
+        "level", *places, "persons", "women", "aged_0_14", "aged_65_plus", "mean_age", "households", "dwellings")
+
+
+def household_composition(job: CensusJob) -> DataFrame:
+    """One row per household: size, children, older people, and sex and age of its head (smallest person id)."""
+    persons = first_per_key(valid_rows(job.tables.persons, census.PERSON_KEY), census.PERSON_KEY).select(
+        *census.PERSON_KEY, F.coalesce(F.col("parentesco") == 1, F.lit(False)).alias("is_head"), "sexo", "edad")
+    persons = decode_columns(persons, job.codebook, exclude=census.NEVER_DECODED).withColumn(
+        "edad", sentinel_to_int(F.col("edad"), job.suppressed_age_label()))
+    counts = ["persons", "children", "older", "heads"]
+    members = persons.groupBy(*census.HOUSEHOLD_KEY).agg(
+        F.count("*").alias("persons"), F.count_if(F.col("edad").between(0, 14)).alias("children"),
+        F.count_if(F.col("edad") >= 65).alias("older"), F.count_if("is_head").alias("heads"),
+        F.min(F.when(F.col("is_head"), F.struct("id_persona", "sexo", "edad"))).alias("head"))
+    households = job.enrich(job.household_winners())
+    return households.join(members, census.HOUSEHOLD_KEY, "left").select(
+        *census.HOUSEHOLD_KEY, F.col(f"{census.LOCATION_FIELD}.comuna").alias("comuna"), "tipologia_hogar",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+        F.col("head.sexo").alias("head_sexo"), F.col("head.edad").alias("head_edad"))

@@ -25,20 +25,23 @@ from pyspark.sql.types import StructType
 from hierloom.operators.schema import to_struct_type
 
 
+COMMIT_SCHEMA = "version string, counts array<struct<counter: string, records: bigint>>"
+
+
 def new_version() -> str:
     """A version name that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def _commit(spark: SparkSession, location: str, version: str, rows: int | None = None) -> None:
-    record = spark.createDataFrame([(version, rows)], "version string, rows long")
+def _commit(spark: SparkSession, location: str, version: str, counts: dict[str, int] | None = None) -> None:
+    record = spark.createDataFrame([(version, list((counts or {}).items()))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{location}/commits/{version}")
 
 
 def latest_version(spark: SparkSession, location: str) -> str | None:
     """Newest committed version of the table at ``location``, or None if there is none."""
     try:
-        commits = spark.read.schema("version string, rows long").json(f"{location}/commits/*")
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{location}/commits/*")
         row = commits.agg(F.max("version").alias("v")).collect()[0]
     except Exception as exc:  # a table that was never committed has no commits folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -70,9 +73,14 @@ def write_table(df: DataFrame, location: str, version: str | None = None,
     return version
 
 
-def commit_version(spark: SparkSession, location: str, version: str) -> None:
-    """Make ``version`` the visible snapshot of the table at ``location``."""
-    _commit(spark, location, version)
+def commit_version(spark: SparkSession, location: str, version: str, counts: dict[str, int] | None = None) -> None:
+    """Make ``version`` the visible snapshot of the table at ``location``, and store the run's ``counts`` with it."""
+    _commit(spark, location, version, counts)
+
+
+def read_counts(spark: SparkSession, location: str, version: str) -> DataFrame:
+    """The counts stored with ``version``: ``counter``, ``records``."""
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{location}/commits/{version}").select(F.inline("counts"))
 
 
 def clustered(df: DataFrame, columns: list[str], tiebreak: list[str] | None = None,

@@ -22,13 +22,16 @@ def scan_csv(spark: SparkSession, path: str, sep: str, names: list[str],
              header: bool = True) -> DataFrame:
     """Read a delimited file with caller-supplied column names, every column as text.
 
-    The header line is skipped rather than read as an entry.
+    The header line is skipped rather than read as an entry. Text comes back
+    as it stands: an empty field is empty text, doubled quotes inside a quoted
+    field are one, and quoted fields may hold separators and line breaks.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("header", header)
+    rows = (spark.read.schema(schema)
+            .option("sep", sep).option("header", header).option("multiLine", True).option("escape", '"')
             .option("encoding", "UTF-8").option("mode", "FAILFAST")
             .csv(path))
+    return rows.select(*(F.coalesce(n, F.lit("")).alias(n) for n in names))
 
 
 def strip_ws(c: Column) -> Column:

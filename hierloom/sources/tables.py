@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hierloom import census
+from hierloom.sources.delimited import scan_csv
 
 
 def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -50,3 +51,11 @@ def read_census_tables(spark: SparkSession, base_dir: str) -> CensusTables:
         territories=scan_parquet(spark, table_path(base_dir, "territories"),
                                  ["codigo", "division", "territorio"]),
     )
+
+
+def with_csv_dictionaries(tables: CensusTables, codebook_path: str, territories_path: str) -> CensusTables:
+    """``tables`` with both dictionaries read from text files: the codebook separated by ';', territories by ','."""
+    spark = tables.persons.sparkSession
+    return tables.with_entities(
+        codebook=scan_csv(spark, codebook_path, ";", ["campo", "codigo", "descripcion"]),
+        territories=scan_csv(spark, territories_path, ",", ["codigo", "division", "territorio"]))
