@@ -77,9 +77,15 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     # A cheap look at the words first: lines that SimHash rightly calls near share most of them.
     word_sets = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
     both = both.where(F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets)))
+    # Rewriting each word that differs from the one in its place is one way to edit, so the distance is no larger.
+    word_lists = [F.split(c, " ") for c in ("text_a", "text_b")]
+    rewritten = F.aggregate(
+        F.zip_with(*word_lists, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)))),
+        F.lit(0), lambda total, chars: total + chars)
+    in_place = (F.size(word_lists[0]) == F.size(word_lists[1])) & (rewritten <= most)
     # Few bytes but much work, so it is dealt out by rows; storing the answers keeps the work behind that.
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = (distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))
+    near = in_place | (distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))
     return stored(both.repartition(parts).select("a", "b", near.alias("near")), "compared-lines").where("near").select("a", "b")
 
 
