@@ -46,8 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document left, and the text decoded from them."""
-    vocabulary = queries.piece_vocabulary()
-    return pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    return pieces.encode_and_decode(docs, queries.piece_vocabulary())
 
 
 STAGES = [

@@ -135,3 +135,17 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
         return pd.Series([pieces.decode(ids) for ids in column], dtype=object)
 
     return encoded.withColumn("text", text("piece_ids"))
+
+
+def encode_and_decode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``piece_ids`` and the ``text`` decoded from them, with each text encoded once.
+
+    ``decode`` after ``encode`` gives the same rows, but Spark merges the two
+    steps and then encodes for each of both columns.
+    """
+    @F.pandas_udf("struct<piece_ids:array<int>,text:string>")
+    def both(column: pd.Series) -> pd.DataFrame:
+        ids = pd.Series([pieces.encode(text) for text in column], dtype=object)
+        return pd.DataFrame({"piece_ids": ids, "text": pd.Series([pieces.decode(i) for i in ids], dtype=object)})
+
+    return texts(docs, id_col, text_col).select("doc_id", both("text").alias("both")).select("doc_id", "both.*")

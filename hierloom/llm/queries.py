@@ -84,5 +84,4 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Pieces:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as piece ids, and the text decoded from them."""
-    vocabulary = piece_vocabulary()
-    return pieces.decode(pieces.encode(_table(spark, base_dir, "documents", "doc_id", "text"), vocabulary), vocabulary)
+    return pieces.encode_and_decode(_table(spark, base_dir, "documents", "doc_id", "text"), piece_vocabulary())

@@ -79,6 +79,7 @@ def test_pieces_give_every_text_back(spark):
     found = {r["doc_id"]: r for r in pieces.decode(pieces.encode(df, vocabulary), vocabulary).collect()}
     assert [found[k]["text"] for k in range(len(ODD_TEXTS))] == [t or "" for t in ODD_TEXTS]
     assert found[0]["piece_ids"] == []
+    assert {r["doc_id"]: r for r in pieces.encode_and_decode(df, vocabulary).collect()} == found
 
 
 def test_pieces_have_the_best_score():
