@@ -2,10 +2,10 @@
 
 Each line of at least ``MIN_WORDS`` different words gets a 60-bit SimHash of
 them; each word counts once, so that separators do not make lines look alike.
-Fingerprints within two bits agree in one of three blocks of 20 bits, so lines
-meet in those blocks; there a pair is taken up when few bits differ and the
-lengths allow the asked similarity, and it counts when the edit distance says
-so. Large groups of near copies never become a list of all their pairs: lines
+Lines meet in every pair of the six blocks of 10 bits that it has: fingerprints
+within four bits always agree in such a pair, those further apart often do.
+There a pair of lines is taken up when few bits differ and the lengths allow
+the asked similarity, and it counts when the edit distance says so. Large groups of near copies never become a list of all their pairs: lines
 are first tied to one line of their block, and only lines of different groups
 that still share a block are compared with each other.
 """
@@ -13,6 +13,7 @@ that still share a block are compared with each other.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ MIN_WORDS = 5
 LANES, SHIFTS = 3, 20
 LANE_BITS = SHIFTS + 1
 LANE_ONES = sum(1 << LANE_BITS * lane for lane in range(LANES))
-# Of 60 bits; near lines that share a block differ in about 5, unrelated ones in about 20.
+BLOCK_BITS = 10
+# Of 60 bits; near lines differ in about 6, unrelated ones in about 20.
 MAX_BITS = 10
 # Lines whose text is looked up through a broadcast of their keys (24 bytes each); more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -62,6 +64,14 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     return sums.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
 
 
+def meeting_places(fingerprint: Column) -> Column:
+    """A number for each pair of blocks, made of both blocks' bits and the pair's place in the list."""
+    blocks = [F.shiftright(fingerprint, LANE_BITS * lane + start).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+              for lane in range(LANES) for start in range(0, SHIFTS, BLOCK_BITS)]
+    return F.array(*(F.shiftleft(a, BLOCK_BITS) + b + F.lit(k << 2 * BLOCK_BITS)
+                     for k, (a, b) in enumerate(combinations(blocks, 2))))
+
+
 def _may_match(a: str, b: str, similarity: float) -> Column:
     """Few differing bits, and lengths that the similarity allows."""
     return (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= MAX_BITS) & (
@@ -91,9 +101,7 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
 
 def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of the distinct ``lines`` (``line_id``) that are near copies of others."""
-    blocks = F.array(*(F.shiftright("print", LANE_BITS * k).bitwiseAND(F.lit((1 << SHIFTS) - 1)) + F.lit(k << SHIFTS)
-                       for k in range(LANES)))
-    met = lines.select("line_id", "print", "n_chars", F.explode(blocks).alias("block"))
+    met = lines.select("line_id", "print", "n_chars", F.explode(meeting_places(F.col("print"))).alias("block"))
     shared = stored(met.alias("a").join(
         met.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.line_id") != F.col("b.line_id"))
         & _may_match("a", "b", similarity), "left_semi"), "shared-blocks")

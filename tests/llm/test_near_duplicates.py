@@ -96,6 +96,20 @@ def test_near_lines_match_their_group(spark):
     assert sum(text != "" for text in left.values()) <= 3
 
 
+def test_lines_within_four_bits_always_meet(spark):
+    """Wherever the differing bits of two fingerprints lie, up to four of them don't keep near lines apart."""
+    rows = []
+    for seed in range(60):
+        words = made_up(1000 + seed, 120)
+        rows += [(2 * seed, " ".join(words)), (2 * seed + 1, " ".join(["edited", *words[1:]]))]
+    prints = {r["doc_id"]: r["print"] for r in line_dedup.line_fingerprints(frame(spark, rows)).collect()}
+    apart = {k: prints[k] ^ prints[k + 1] for k in range(0, 120, 2)}
+    near = {k for k, bits in apart.items() if bits.bit_count() <= 4}
+    assert any(all(apart[k] >> 21 * lane & 0xFFFFF for lane in range(3)) for k in near)
+    left = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame(spark, rows)).collect()}
+    assert {k for k in near if left[k + 1] != ""} == set()
+
+
 def test_benchmark_items_match_brute_force(spark):
     items = [(k, " ".join(made_up(100 + k, 6 + 5 * k))) for k in range(8)] + [(20, "two words"), (21, None), (None, "no id at all here"), (22, "")]
     docs = [(99, None), (98, ""), (97, "Two  words"), (96, "more than two words in here")]
