@@ -1,7 +1,9 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Each line of at least ``MIN_WORDS`` different words gets a 60-bit SimHash of
-them; each word counts once, so that separators do not make lines look alike.
+Each line gets a 60-bit SimHash of its different words; each word counts once,
+so that separators do not make lines look alike. Lines of few words for their
+length, as in scripts without spaces, get one of their runs of three characters.
+Only lines that are short in words and in characters are left alone.
 Lines meet in every pair of the six blocks of 10 bits that it has: fingerprints
 within four bits always agree in such a pair, those further apart often do.
 There a pair of lines is taken up when few bits differ and the lengths allow
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from hierloom.llm.tables import connected_components, stored, texts
 
-# Shorter lines are everyday phrases rather than copied passages; they are never removed.
-MIN_WORDS = 5
+# Lines below both are everyday phrases rather than copied passages; they are never removed.
+MIN_WORDS, MIN_CHARS = 5, 25
+# With more characters for each different word, a line's words say too little about it.
+CHARS_A_WORD = 16
 LANES, SHIFTS = 3, 20
 LANE_BITS = SHIFTS + 1
 LANE_ONES = sum(1 << LANE_BITS * lane for lane in range(LANES))
@@ -42,6 +46,15 @@ def line_keys(line: Column) -> tuple[Column, Column]:
     return F.xxhash64(line).alias("key"), F.xxhash64(F.lit(1), line).alias("key2")
 
 
+def different_words(line: Column) -> Column:
+    return F.array_distinct(F.split(line, " "))
+
+
+def has_few_words(words: Column, n_chars: Column) -> Column:
+    """Whether a line of so many characters is told by its characters rather than its different ``words``."""
+    return (n_chars >= MIN_CHARS) & (F.size(words) < F.greatest(F.lit(MIN_WORDS), n_chars / CHARS_A_WORD))
+
+
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``copy``, ``pos``, both line keys, ``n_chars`` and ``print`` of each compared line.
 
@@ -52,13 +65,15 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.select("doc_id", "copy", "pos", normalised(F.col("line")).alias("line"))
     lines = lines.select("doc_id", "copy", "pos", *line_keys(F.col("line")), F.length("line").alias("n_chars"),
-                         F.array_distinct(F.split("line", " ")).alias("words"))
+                         "line", different_words(F.col("line")).alias("words"))
+    runs = F.array_distinct(F.regexp_extract_all("line", F.lit("(?s)(?=(.{3}))"), F.lit(1)))
+    parts = F.when(has_few_words(F.col("words"), F.col("n_chars")), runs).otherwise(F.col("words"))
     keys = ["doc_id", "copy", "pos", "key", "key2", "n_chars"]
-    hashed = lines.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("hash"))
+    hashed = lines.select(*keys, F.explode(parts).alias("part")).select(*keys, F.xxhash64("part").alias("hash"))
     sums = hashed.groupBy(*keys).agg(F.count("*").alias("n"), *(
         F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(LANE_ONES))).alias(f"bits{i}") for i in range(SHIFTS)))
     lift = (F.lit(1 << SHIFTS) - F.floor(F.col("n") / 2) - 1) * F.lit(LANE_ONES)
-    sums = sums.where(F.col("n") >= MIN_WORDS).withColumn("lift", lift)
+    sums = sums.where((F.col("n") >= MIN_WORDS) | (F.col("n_chars") >= MIN_CHARS)).withColumn("lift", lift)
     bits = [F.shiftleft(F.shiftright(F.col(f"bits{i}") + F.col("lift"), SHIFTS).bitwiseAND(F.lit(LANE_ONES)), i)
             for i in range(SHIFTS)]
     return sums.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
@@ -85,8 +100,10 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     distance = lambda limit: F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), limit)  # -1 beyond it
     small = F.least(most, F.lit(SMALL_EDIT))
     # A cheap look at the words first: lines that SimHash rightly calls near share most of them.
-    word_sets = [F.array_distinct(F.split(c, " ")) for c in ("text_a", "text_b")]
-    both = both.where(F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets)))
+    word_sets = [different_words(F.col(c)) for c in ("text_a", "text_b")]
+    few = [has_few_words(words, F.length(c)) for words, c in zip(word_sets, ("text_a", "text_b"), strict=True)]
+    both = both.where(few[0] | few[1] | (
+        F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets))))
     # Rewriting each word that differs from the one in its place is one way to edit, so the distance is no larger.
     word_lists = [F.split(c, " ") for c in ("text_a", "text_b")]
     rewritten = F.aggregate(

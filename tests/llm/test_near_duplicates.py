@@ -110,6 +110,18 @@ def test_lines_within_four_bits_always_meet(spark):
     assert {k for k in near if left[k + 1] != ""} == set()
 
 
+def test_long_lines_of_few_words_go_once(spark):
+    """Made-up lines without spaces, with tabs, and of few long words: exact and near copies go, short lines stay."""
+    rng = random.Random(5)
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(200))
+    long_lines = [signs, "\t".join(made_up(6, 30)), "donaudampfschifffahrt elektrizitaetswerk", "ha " * 20 + "ha"]
+    short = "four words stay here\n你好\n\n"
+    near = signs[:90] + "x" + signs[91:]
+    rows = [(1, "\n".join(long_lines)), (2, "\n".join(long_lines)), (3, near), (4, short), (5, short)]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame(spark, rows)).collect()}
+    assert left == {1: rows[0][1], 2: "", 3: "", 4: short, 5: short}
+
+
 def test_benchmark_items_match_brute_force(spark):
     items = [(k, " ".join(made_up(100 + k, 6 + 5 * k))) for k in range(8)] + [(20, "two words"), (21, None), (None, "no id at all here"), (22, "")]
     docs = [(99, None), (98, ""), (97, "Two  words"), (96, "more than two words in here")]
