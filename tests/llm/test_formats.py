@@ -124,3 +124,12 @@ def test_fingerprints_tell_order(spark):
     same, turned, edited, apart, none, short, differ = found
     assert same == none == short == 1 and apart == differ == 0
     assert 0.2 < turned < 0.8 < edited < 1
+
+
+def test_fingerprints_tell_how_often_and_in_which_order_passages_repeat(spark):
+    passages = [" ".join(f"w{p}x{k}" for k in range(100)) for p in range(4)]
+    text, twice = " ".join(passages[:3]), [p for p in passages for _ in range(2)]
+    rows = [(" ".join([text] * 2), " ".join([text] * 10)), (" ".join(twice), " ".join(twice[::-1]))]
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    often, turned = (r[0] for r in df.select(likeness("fa", "fb")).collect())
+    assert often < 0.3 and turned < 0.75
