@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierloom.llm import decontamination, line_dedup, passage_quality, pieces, shards, simhash, subword_toxicity, warc
+from hierloom.llm import ball_tree, decontamination, line_dedup, passage_quality, pieces, shards, simhash, subword_toxicity, warc
 from hierloom.sources.tables import scan_parquet, table_path
 
 # Part of the labelled documents that is kept from training: a remainder of crc32 of the id.
@@ -85,3 +85,9 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Pieces:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as piece ids, and the text decoded from them."""
     return pieces.encode_and_decode(_table(spark, base_dir, "documents", "doc_id", "text"), piece_vocabulary())
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner products with every hundredth one."""
+    vectors = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
+    return ball_tree.largest_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
