@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierloom.llm import ball_tree, decontamination, line_dedup, passage_quality, pieces, shards, simhash, subword_toxicity, warc
+from hierloom.llm import (
+    alignment, ball_tree, decontamination, line_dedup, passage_quality, pieces, shards, simhash, subword_toxicity, warc)
 from hierloom.sources.tables import scan_parquet, table_path
 
 # Part of the labelled documents that is kept from training: a remainder of crc32 of the id.
@@ -91,3 +92,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten vectors with the largest inner products with every hundredth one."""
     vectors = _table(spark, base_dir, "embeddings", "vec_id", "embedding")
     return ball_tree.largest_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a byte-level vocabulary and a SentencePiece one match in every document.
+
+    Reads ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(
+        _table(spark, base_dir, "documents", "doc_id", "text"), alignment.BytePairs(os.path.join(folder, "byte_bpe_50k.json")),
+        alignment.SentencePieces(os.path.join(folder, "piece_bpe_32k.model")))
