@@ -22,12 +22,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from hierloom import census
 from hierloom.operators.dictionaries import (
     MAX_BROADCAST_ROWS, MAX_MAP_ENTRIES, Codebook, build_territory_lookup, code_as_long,
-    _sql_literal, is_canonical_int, local_relation)
+    is_canonical_int, literal_rows, local_relation)
 
 
 def _code_text(c: Column) -> Column:
@@ -48,9 +48,8 @@ def decode_expr(c: Column, data_type, entries: dict[str, str],
     else:
         pairs = [(k, v) for k, v in entries.items()]
     if pairs:
-        # One literal map per field, written as a single SQL expression.
-        entries_sql = ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in sorted(pairs))
-        known = F.try_element_at(F.expr(f"map({entries_sql})"), c)
+        entry = StructType([StructField("key", data_type), StructField("value", StringType())])
+        known = F.try_element_at(F.map_from_entries(literal_rows(sorted(pairs), entry)), c)
         present = F.coalesce(known, _code_text(c))
     else:
         present = _code_text(c)

@@ -9,11 +9,13 @@ as literal lookups inside one projection.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # A code written as canonical decimal text: the text Spark prints for a BIGINT.
 CANONICAL_INT = r"^(0|-?[1-9][0-9]*)$"
@@ -24,7 +26,7 @@ MAX_COLLECTED_ENTRIES = 200_000
 # Largest per-field literal map; fields with more entries are decoded with a join.
 MAX_MAP_ENTRIES = 2_000
 # Largest lookup table broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def unique_lookup(df: DataFrame, keys: list[str], value: str, what: str) -> DataFrame:
@@ -36,30 +38,24 @@ def unique_lookup(df: DataFrame, keys: list[str], value: str, what: str) -> Data
     return agg.select(*keys, checked.alias(value))
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, int):
-        return f"{value}L"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
+def literal_rows(rows: list, schema: StructType) -> Column:
+    """Gathered rows as one constant array of records.
+
+    The text travels as JSON inside a literal, never as SQL, so no character
+    of it means anything to the parser.
+    """
+    names = schema.fieldNames()
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
 
 
-def local_relation(spark, rows: list, schema) -> DataFrame:
+def local_relation(spark, rows: list, schema: StructType) -> DataFrame:
     """A small, already gathered table as an inline relation planned in the JVM.
 
-    Used for checked dictionaries only: broadcasting it then needs no job and
+    Used for checked dictionaries only: broadcasting it then needs no scan and
     no Python worker.
     """
-    names = [f.name for f in schema.fields]
-    if not rows:
-        return spark.createDataFrame([], schema)
-    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in r) + ")" for r in rows)
-    cols = ", ".join(f"`{n}`" for n in names)
-    df = spark.sql(f"SELECT * FROM VALUES {values} AS t({cols})")
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.range(1).select(F.inline(literal_rows(rows, schema)))
 
 
 def first_conflict(df: DataFrame, keys: list[str], value: str) -> tuple | None:

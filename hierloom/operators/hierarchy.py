@@ -7,10 +7,13 @@ reject. Keys are typed columns, never text, so NULLs cannot collide.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierloom.operators.skew import DEFAULT_HOT_SHARE, left_join_split_hot
+from hierloom.sinks.writers import stored
 
 
 def keys_valid(keys: list[str]) -> Column:
@@ -54,18 +57,20 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
 def nest_parent(children: DataFrame, parents: DataFrame, keys: list[str], field: str,
                 hot_share: float | None = DEFAULT_HOT_SHARE,
                 detect_on: DataFrame | None = None,
-                keys_in_record: bool = True) -> DataFrame:
+                keys_in_record: bool = True,
+                stored_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every child row with its parent row nested as struct ``field`` (NULL if none).
 
     ``parents`` must be unique on ``keys`` (use ``first_per_key``), so no child
     is multiplied. The struct is built before the join, so a missing parent is
     a NULL struct rather than a struct of NULLs. With ``keys_in_record`` False
-    the key columns are left out of the nested record.
+    the key columns are left out of the nested record. ``stored_by`` names the
+    keys by which both tables are stored in buckets, if they are.
     """
     fields = [c for c in parents.columns if keys_in_record or c not in keys]
     packed = parents.select(*[F.col(k).alias(k) for k in keys],
                             F.struct(*[F.col(c) for c in fields]).alias(field))
-    joined = left_join_split_hot(children, packed, keys, hot_share, detect_on=detect_on)
+    joined = left_join_split_hot(children, packed, keys, hot_share, detect_on=detect_on, stored_by=stored_by)
     return joined.select(*children.columns, field)
 
 
@@ -104,6 +109,30 @@ def group_rows(df: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
                           *[F.col(f"__rows.{c}").alias(prefix + c) for c in members])
 
 
+def group_rows_in_chunks(df: DataFrame, keys: list[str], size: int, prefix: str = "") -> DataFrame:
+    """``group_rows`` with at most ``size`` members a row, numbered by ``chunk`` from 0.
+
+    The chunks of a key, one after the other, hold its members in the order of
+    ``group_rows``. Rows are sorted into ranges first, so a key with very many
+    rows is spread over several tasks; each range then starts counting where
+    the ones before it ended.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    # Equal rows may stand in any order, so numbering them lets a range end between them.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("__row", F.monotonically_increasing_id()).repartitionByRange(ranges, *keys, *rest, "__row")
+    ranged = stored(ranged.withColumn("__range", F.spark_partition_id()), "ranged-rows")
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # Few rows: one for each range that goes on with the key of the range before.
+    starts = ranged.groupBy(*keys, "__range").count().withColumn("__start", F.sum("count").over(earlier)).where("__start > 0").select(
+        *(F.col(k).alias(f"__{k}") for k in keys), F.col("__range").alias("__at"), "__start")
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys), F.col("__range") == F.col("__at"))
+    within = Window.partitionBy(*keys, "__range").orderBy(*rest, "__row")
+    numbered = ranged.withColumn("__nth", F.row_number().over(within)).join(starts, same, "left")
+    chunk = F.floor((F.coalesce("__start", F.lit(0)) + F.col("__nth") - 1) / size).alias("chunk")
+    return group_rows(numbered.select(*keys, chunk, *rest), [*keys, "chunk"], prefix)
+
+
 def ungroup_rows(grouped: DataFrame, keys: list[str], members: list[str],
                  prefix: str = "") -> DataFrame:
     """Expand per-key lists back into one row per member under the group's key."""

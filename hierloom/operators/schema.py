@@ -9,12 +9,14 @@ to match it by name at every level, never by position.
 from __future__ import annotations
 
 import json
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType)
+    BooleanType, ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructField,
+    StructType)
 
 _SCALARS: dict[str, DataType] = {
     "INTEGER": LongType(), "INT64": LongType(), "STRING": StringType(),
@@ -22,6 +24,11 @@ _SCALARS: dict[str, DataType] = {
 }
 
 
+# Types that a declared type takes in without losing a value.
+_NARROWER = {LongType(): {ByteType(), ShortType(), IntegerType()},
+             DoubleType(): {FloatType(), ByteType(), ShortType(), IntegerType()}}
+
+
 class SchemaMismatch(ValueError):
     """The table has a field the declared schema does not list."""
 
@@ -106,3 +113,38 @@ def conform_to_schema(df: DataFrame, fields: list[dict]) -> DataFrame:
     """
     cols = _conform(None, df.schema, fields, "")
     return df.select(*cols)
+
+
+def check_readable(have: StructType, fields: list[dict], path: str = "") -> None:
+    """Fail, naming the field, unless rows of type ``have`` fit the declared ``fields`` without losing anything.
+
+    Fields are matched by name at every level. They may stand in any order,
+    nullable ones may be missing, and numbers may grow wider.
+    """
+    declared = {f["name"]: f for f in fields}
+    for name in have.fieldNames():
+        if name not in declared:
+            raise SchemaMismatch(f"field {path}{name} is no longer declared; its values would be lost")
+    for name, field in declared.items():
+        full, wanted = f"{path}{name}", to_struct_type([field])[0].dataType
+        if name not in have.fieldNames():
+            if field.get("mode", "NULLABLE").upper() == "REQUIRED":
+                raise SchemaMismatch(f"required field {full} is missing")
+            continue
+        found = have[name].dataType
+        if isinstance(found, StructType) and isinstance(wanted, StructType):
+            check_readable(found, field["fields"], f"{full}.")
+        elif found != wanted and found not in _NARROWER.get(wanted, ()):
+            raise SchemaMismatch(f"field {full} can't change from {found.simpleString()} to {wanted.simpleString()} without loss")
+
+
+def read_snapshots(snapshots: dict[str, DataFrame], fields: list[dict]) -> DataFrame:
+    """The rows of all ``snapshots`` under the declared ``fields``, with the name of each row's snapshot first.
+
+    A field that a snapshot lacks is NULL in its rows. Every snapshot is
+    checked by ``check_readable`` before any row is read.
+    """
+    for df in snapshots.values():
+        check_readable(df.schema, fields)
+    parts = [conform_to_schema(df, fields).select(F.lit(name).alias("snapshot"), "*") for name, df in snapshots.items()]
+    return reduce(DataFrame.union, parts)

@@ -14,7 +14,7 @@ broadcast of their few parent rows (see ``hierloom.operators.skew``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,28 +34,33 @@ STAGE_DWELLING_HOUSEHOLD = "dwelling_household"
 STAGE_HOUSEHOLD_PERSON = "household_person"
 
 
-@dataclass
 class CensusJob:
     """Every stage of the census job as a DataFrame over the given tables.
 
     ``codebook`` defaults to a checked codebook built from ``tables.codebook``;
     pass one built from another source (such as parsed dictionary lines) to
-    run the same job with it.
+    run the same job with it. Both dictionaries are gathered when a stage
+    first needs them. ``stored_by`` names the keys by which the entity tables
+    are stored in buckets (see ``hierloom.sinks.buckets``).
     """
 
-    tables: CensusTables
-    codebook: Codebook | None = None
-    territories: TerritoryLookup | None = None
-    hot_share: float | None = DEFAULT_HOT_SHARE
-    schema_fields: list[dict] | None = None
+    def __init__(self, tables: CensusTables, codebook: Codebook | None = None, territories: TerritoryLookup | None = None,
+                 hot_share: float | None = DEFAULT_HOT_SHARE, schema_fields: list[dict] | None = None,
+                 stored_by: list[str] | tuple[str, ...] = ()) -> None:
+        self.tables, self.hot_share, self.stored_by = tables, hot_share, stored_by
+        self.schema_fields = load_declared_schema() if schema_fields is None else schema_fields
+        if codebook is not None:
+            self.codebook = codebook
+        if territories is not None:
+            self.territories = territories
 
-    def __post_init__(self) -> None:
-        if self.codebook is None:
-            self.codebook = Codebook.from_rows(self.tables.codebook)
-        if self.territories is None:
-            self.territories = TerritoryLookup(self.tables.territories)
-        if self.schema_fields is None:
-            self.schema_fields = load_declared_schema()
+    @cached_property
+    def codebook(self) -> Codebook:
+        return Codebook.from_rows(self.tables.codebook)
+
+    @cached_property
+    def territories(self) -> TerritoryLookup:
+        return TerritoryLookup(self.tables.territories)
 
     # -- entity steps ---------------------------------------------------
     def enrich(self, df: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ class CensusJob:
         detect = valid_rows(self.tables.households, census.HOUSEHOLD_KEY).select(*census.DWELLING_KEY)
         dwellings = self.enrich(self.dwelling_winners())
         nested = nest_parent(households, dwellings, census.DWELLING_KEY, census.DWELLING_FIELD,
-                             self.hot_share, detect_on=detect)
+                             self.hot_share, detect_on=detect, stored_by=self.stored_by)
         return self.enrich(nested)
 
     def nest_household(self, persons: DataFrame | None = None) -> DataFrame:
@@ -105,7 +110,7 @@ class CensusJob:
         raw = valid_rows(self.tables.persons, census.PERSON_KEY) if persons is None else persons
         households = self.nest_dwelling(self.household_winners())
         nested = nest_parent(raw, households, census.HOUSEHOLD_KEY, census.HOUSEHOLD_FIELD,
-                             self.hot_share, detect_on=raw.select(*census.HOUSEHOLD_KEY))
+                             self.hot_share, detect_on=raw.select(*census.HOUSEHOLD_KEY), stored_by=self.stored_by)
         return self.enrich(nested)
 
     # -- cleaning and schema ----------------------------------------------
@@ -123,7 +128,7 @@ class CensusJob:
         households = clean_parent_record(self.nest_dwelling(self.household_winners()))
         nested = nest_parent(raw, households, census.HOUSEHOLD_KEY, census.HOUSEHOLD_FIELD,
                              self.hot_share, detect_on=raw.select(*census.HOUSEHOLD_KEY),
-                             keys_in_record=False)
+                             keys_in_record=False, stored_by=self.stored_by)
         return clean_person_level(self.enrich(nested), self.suppressed_age_label())
 
     def output(self, persons: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ becomes ``hogar_<field>`` (``hogar_vivienda_<field>`` one level down), with
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +24,17 @@ from hierloom.functions.expressions import cast_nested_int, composite_key as key
 from hierloom.functions.expressions import sentinel_to_int as to_int
 from hierloom.operators import decode, dictionaries, hierarchy
 from hierloom.operators.flatten import flatten_records
-from hierloom.operators.schema import to_struct_type
+from hierloom.operators.schema import load_declared_schema, to_struct_type
 from hierloom.operators.skew import heavy_keys
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import (
     STAGE_DWELLING_HOUSEHOLD, STAGE_HOUSEHOLD_PERSON, CensusJob, filter_by_code, first_household_tables,
     run_denormalize, subset_tables)
+from hierloom.plans.quarantine import ValidCodes, quarantine
+from hierloom.plans.updates import read_updated_table
 from hierloom.session import fresh_location
 from hierloom.sinks import writers
+from hierloom.sinks.buckets import read_buckets, store_in_buckets
 from hierloom.sources import delimited
 from hierloom.sources.tables import CensusTables, read_census_tables, scan_parquet, table_path
 
@@ -227,6 +233,12 @@ def group_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     return hierarchy.group_rows(p, census.HOUSEHOLD_KEY, prefix="persons_")
 
 
+def group_persons_in_chunks(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
+    """Person rows collected into sorted lists of at most ``size``, numbered within their household key."""
+    p = read_census_tables(spark, base_dir).persons
+    return hierarchy.group_rows_in_chunks(p, census.HOUSEHOLD_KEY, size, prefix="persons_")
+
+
 def ungroup_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     """The grouped person lists expanded back into one row per member."""
     p = read_census_tables(spark, base_dir).persons
@@ -291,6 +303,28 @@ def denormalize_with_parsed_dictionaries(spark: SparkSession, base_dir: str) ->
     return flatten_records(writers.read_table(spark, location))
 
 
+def nest_household_from_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``nest_household`` over tables stored in buckets by dwelling, whose joins need no shuffle (flat view)."""
+    tables, name = read_census_tables(spark, base_dir), f"census_{uuid.uuid4().hex}"
+    store_in_buckets(tables, name, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return flatten_records(CensusJob(read_buckets(spark, name, tables), stored_by=census.DWELLING_KEY).nest_household())
+
+
+def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of a delivery with a missing id, an unknown place or a code that the codebooks don't know."""
+    tables = read_census_tables(spark, base_dir)
+    entries = tables.codebook.select("campo", "codigo").union(parse_codebook_lines(spark, base_dir).select("campo", "codigo"))
+    aside = quarantine(tables, ValidCodes(entries, tables.territories), fresh_location(spark, "quarantine"))
+    return reduce(DataFrame.union, (
+        rows.select(F.lit(name).alias("table_name"), *(F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c)
+                                                      for c in census.PERSON_KEY), "invalid_columns") for name, rows in aside.items()))
+
+
+def territorial_summaries_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct persons and median age of every place, from one stored summary for each commune."""
+    return reports.places_from_summaries(writers.stored(reports.commune_summaries(census_job(spark, base_dir)), "commune-summaries"))
+
+
 # -- sinks --------------------------------------------------------------------
 
 def write_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -450,6 +484,16 @@ def denormalize_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_records(spark.read.schema(writers.nullable_schema(schema)).parquet(f"{location}/data"))
 
 
+def denormalize_arriving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job while all entity tables arrive: persons first, then their households and dwellings; the table read back."""
+    from hierloom.streaming.arrivals import close_arrivals, run_arrivals
+    location, tables = fresh_location(spark, "denormalize_arriving"), read_census_tables(spark, base_dir)
+    for names in (["persons"], ["households", "dwellings"]):
+        run_arrivals(tables, {name: f"{base_dir.rstrip('/')}/{name}*.parquet" for name in names}, location)
+    close_arrivals(tables, location)
+    return flatten_records(read_updated_table(spark, f"{location}/table", load_declared_schema()))
+
+
 def population_by_commune_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running persons per commune over a person stream, run to the end, restarted once."""
     from hierloom.streaming import population_by_commune_stream as start

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierloom import census
@@ -202,6 +202,7 @@ def persons_per_dwelling_type(job: CensusJob) -> DataFrame:
         F.coalesce(F.sum("households"), F.lit(0)).alias("households"), F.coalesce(F.sum("persons"), F.lit(0)).alias("persons"))
 
 
+SKETCH_BITS = 14  # distinct counts within about 1 %
 PUBLIC_VALUES = ["comuna", "sexo", "edad", "p27_nacionalidad", "p31_religion"]
 
 
@@ -232,6 +233,40 @@ def public_use_persons(job: CensusJob, k: int = 5) -> DataFrame:
     return _mark_rare(coarse, k).where(~F.col("rare")).drop("rare")
 
 
+LEVELS = ["comuna", "provincia", None, "region", None, None, None, "pais"]  # by the grouping id of a rollup
+
+
+def commune_summaries(job: CensusJob) -> DataFrame:
+    """A small summary of every commune: a sketch of its distinct persons, and how many persons have each age.
+
+    Summaries of several places can be put together, by ``places_from_summaries``
+    or later with those of other deliveries, without the persons.
+    """
+    places = [F.col(f"{census.LOCATION_FIELD}.{c}").alias(c) for c in census.TERRITORY_LEVELS]
+    persons = job.persons_alone().select(*places, "edad", F.xxhash64(*census.PERSON_KEY).alias("person"))
+    return persons.groupBy(*census.TERRITORY_LEVELS, "edad").agg(
+        F.hll_sketch_agg("person", SKETCH_BITS).alias("persons"), F.count("*").alias("n")).groupBy(*census.TERRITORY_LEVELS).agg(
+        F.hll_union_agg("persons").alias("persons"), F.map_from_entries(F.collect_list(
+            F.when(F.col("edad") >= 0, F.struct("edad", "n")))).alias("ages"))
+
+
+def places_from_summaries(summaries: DataFrame) -> DataFrame:
+    """Approximate distinct ``persons`` and the ``median_age`` of every commune, province, region and the whole country."""
+    places = list(census.TERRITORY_LEVELS)
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), (F.grouping_id() + 1).cast("int")).alias("level")
+    persons = summaries.rollup(*places).agg(level, F.hll_sketch_estimate(F.hll_union_agg("persons")).alias("persons"))
+    ages = summaries.select(*places, F.explode("ages").alias("edad", "n")).groupBy(*places, "edad").agg(F.sum("n").alias("n"))
+    # One row for each place and age: the median is the first age that half of the place's persons don't exceed.
+    ages = reduce(DataFrame.union, (ages.groupBy(*places[:k], "edad").agg(F.sum("n").alias("n")).select(
+        F.lit(name).alias("level"), *places[:k], *(F.lit(None).cast("string").alias(c) for c in places[k:]), "edad", "n")
+        for k, name in ((3, "comuna"), (2, "provincia"), (1, "region"), (0, "pais"))))
+    place = Window.partitionBy("level", *places)
+    median = ages.withColumn("until", F.sum("n").over(place.orderBy("edad"))).withColumn("all", F.sum("n").over(place)).where(
+        2 * F.col("until") >= F.col("all")).groupBy("level", *places).agg(F.min("edad").alias("median_age"))
+    same = reduce(Column.__and__, (persons[c].eqNullSafe(median[c]) for c in ("level", *places)))
+    return persons.join(median, same, "left").select(persons["level"], *(persons[c] for c in places), "persons", "median_age")
+
+
 def territorial_indicators(job: CensusJob) -> DataFrame:
     """Persons, ages, households and dwellings of every commune, province and region and the whole country.
 
@@ -245,8 +280,7 @@ def territorial_indicators(job: CensusJob) -> DataFrame:
         F.count("*").alias("persons"), F.count_if("woman").alias("women"),
         F.count_if(age.between(0, 14)).alias("aged_0_14"), F.count_if(age >= 65).alias("aged_65_plus"),
         F.sum(F.when(age >= 0, age)).alias("years"), F.count_if(age >= 0).alias("aged"))
-    level = F.element_at(F.array(*map(F.lit, ["comuna", "provincia", None, "region", None, None, None, "pais"])),
-                         (F.grouping_id() + 1).cast("int"))
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), (F.grouping_id() + 1).cast("int"))
     sums = [F.sum(c).alias(c) for c in ("persons", "women", "aged_0_14", "aged_65_plus")]
     return per_household.rollup(*places).agg(
         level.alias("level"), *sums, F.try_divide(F.sum("years"), F.sum("aged")).cast("double").alias("mean_age"),

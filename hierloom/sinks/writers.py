@@ -18,11 +18,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hierloom.operators.schema import to_struct_type
+from hierloom.session import fresh_location
 
 
 COMMIT_SCHEMA = "version string, counts array<struct<counter: string, records: bigint>>"
@@ -38,16 +40,19 @@ def _commit(spark: SparkSession, location: str, version: str, counts: dict[str,
     record.coalesce(1).write.mode("errorifexists").json(f"{location}/commits/{version}")
 
 
+def committed(spark: SparkSession, location: str) -> DataFrame:
+    """``version`` and ``counts`` of every commit at ``location``; none if nothing was ever committed."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{location}/commits/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
 def latest_version(spark: SparkSession, location: str) -> str | None:
     """Newest committed version of the table at ``location``, or None if there is none."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{location}/commits/*")
-        row = commits.agg(F.max("version").alias("v")).collect()[0]
-    except Exception as exc:  # a table that was never committed has no commits folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["v"]
+    return committed(spark, location).agg(F.max("version")).first()[0]
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
@@ -140,3 +145,10 @@ def write_rejects(rejects: dict[str, DataFrame], location: str, version: str) ->
         write_jsonl(df, path)
         paths[stage] = path
     return paths
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back, so that later steps don't repeat its work."""
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,33 +25,34 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-@dataclass
 class CensusTables:
-    """The five inputs of the census job as DataFrames."""
+    """The inputs of the census job: dwellings, households, persons, codebook and territories.
 
-    dwellings: DataFrame
-    households: DataFrame
-    persons: DataFrame
-    codebook: DataFrame
-    territories: DataFrame
+    Each is given as a DataFrame or as a function that opens it. Such a table
+    is opened when it is first used, so a job needs only the tables it reads.
+    """
+
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]) -> None:
+        self._frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._frames:
+            raise AttributeError(name)
+        frame = self._frames[name]
+        if not isinstance(frame, DataFrame):
+            frame = self._frames[name] = frame()
+        return frame
 
-    def with_entities(self, **frames: DataFrame) -> "CensusTables":
-        values = dict(self.__dict__)
-        values.update(frames)
-        return CensusTables(**values)
+    def with_entities(self, **frames: DataFrame | Callable[[], DataFrame]) -> "CensusTables":
+        return CensusTables(**{**self._frames, **frames})
 
 
 def read_census_tables(spark: SparkSession, base_dir: str) -> CensusTables:
     """Read dwellings, households, persons, codebook and territories under ``base_dir``."""
-    return CensusTables(
-        dwellings=scan_parquet(spark, table_path(base_dir, "dwellings"), census.DWELLING_COLUMNS),
-        households=scan_parquet(spark, table_path(base_dir, "households"), census.HOUSEHOLD_COLUMNS),
-        persons=scan_parquet(spark, table_path(base_dir, "persons"), census.PERSON_COLUMNS),
-        codebook=scan_parquet(spark, table_path(base_dir, "codebook"),
-                              ["campo", "codigo", "descripcion"]),
-        territories=scan_parquet(spark, table_path(base_dir, "territories"),
-                                 ["codigo", "division", "territorio"]),
-    )
+    columns = {**census.TABLE_COLUMNS, "codebook": ["campo", "codigo", "descripcion"],
+               "territories": ["codigo", "division", "territorio"]}
+    return CensusTables(**{name: partial(scan_parquet, spark, table_path(base_dir, name), listed)
+                           for name, listed in columns.items()})
 
 
 def with_csv_dictionaries(tables: CensusTables, codebook_path: str, territories_path: str) -> CensusTables:

@@ -146,7 +146,7 @@ def test_conflicting_dictionary_entries_fail(spark):
         Codebook.from_rows(cb)
     terr = [("4", "Región", "A"), ("4", "Región", "B")]
     with pytest.raises(Exception):
-        CensusJob(tables(spark, territories=terr), hot_share=None)
+        CensusJob(tables(spark, territories=terr), hot_share=None).persons_alone()
 
 
 @pytest.mark.parametrize("max_entries", [1, 1000])
@@ -225,3 +225,10 @@ def test_input_partitioning_does_not_change_the_result(spark, small_dir):
     a = CensusJob(t, hot_share=None).flat_output()
     b = CensusJob(reshuffled, hot_share=None).flat_output()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_labels_and_names_are_never_read_as_sql(spark):
+    odd = """Río ${spark.app.name} 'x' \\n "y" $${env:HOME} ; -- {0}"""  # made up to break quoting
+    t = tables(spark, codebook=[("sexo", "1", odd), ("sexo", "2", "\\")], territories=[("7", "Región", odd)])
+    rows = CensusJob(t, hot_share=None).persons_alone().select("sexo", "ubicacion.region").distinct().collect()
+    assert {r["sexo"] for r in rows} == {odd, "\\"} and odd in {r["region"] for r in rows}

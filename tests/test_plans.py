@@ -1,5 +1,7 @@
 """Plan shape: no Python in the job, dictionaries broadcast, filters and columns pushed to scans."""
 
+from hierloom.operators.skew import heavy_keys
+from hierloom.plans import queries
 from hierloom.plans.denormalize import CensusJob, subset_tables
 from hierloom.sources.tables import read_census_tables
 
@@ -28,3 +30,15 @@ def test_reports_read_only_the_columns_they_use(spark, small_dir):
     plan = _plan(quality.suppression_by_region(job))
     scan = [line for line in plan.splitlines() if "persons.parquet" in line][0]
     assert "p23_est_civil" not in scan and "edad" in scan
+
+
+def test_no_task_merges_the_key_sketches_of_all_others(spark, small_dir):
+    persons = read_census_tables(spark, small_dir).persons
+    found = heavy_keys(persons, ["id_vivienda", "id_hogar"], 0.05)
+    assert "SinglePartition" not in _plan(found) and _plan(found).count("Exchange hashpartitioning(") == 3
+    assert len(found.collect()) == 1
+
+
+def test_queries_open_only_the_tables_they_use(spark, small_dir, tmp_path):
+    (tmp_path / "persons.parquet").symlink_to(f"{small_dir}/persons.parquet")
+    assert queries.heavy_household_keys(spark, str(tmp_path)).count() and queries.duplicate_person_keys(spark, str(tmp_path)).count()
