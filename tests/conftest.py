@@ -13,7 +13,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "hierloom-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "hierloom-tests", shuffle_partitions=8, extra_conf={
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="hierloom-tests-")})
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hierloom-tests-"))
     yield session

@@ -2,14 +2,20 @@
 
 import json
 import os
+import unicodedata
 from collections import Counter
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from hierloom.operators.hierarchy import group_rows, ungroup_rows
+from hierloom.operators.hierarchy import group_rows, group_rows_in_chunks, ungroup_rows
+from hierloom.operators.names import resolve_names
+from hierloom.operators.schema import SchemaMismatch, read_snapshots
 from hierloom.operators.skew import heavy_keys, left_join_split_hot
 from hierloom.sinks import writers
 from hierloom.sources.delimited import parse_codebook_lines, parse_territory_lines
+from hierloom.sources.tables import read_census_tables
 from tests.census_rows import tables
 
 
@@ -128,3 +134,55 @@ def test_streaming_job_restarts_without_repeats(spark, tmp_path):
     out = spark.read.parquet(f"{location}/data")
     assert out.count() == 1 + t.persons.count()
     assert out.select(F.count_distinct("id_vivienda")).first()[0] == 2
+
+
+def test_chunks_hold_the_groups_in_order(spark, odd_dir):
+    """Chunks put together again are the groups; the largest household fills many rows."""
+    persons = read_census_tables(spark, odd_dir).persons.select("id_vivienda", "id_hogar", "id_persona", "edad")
+    chunks = {}
+    for r in group_rows_in_chunks(persons, ["id_vivienda", "id_hogar"], 7).collect():
+        chunks.setdefault(r[:2], {})[r["chunk"]] = list(zip(r["id_persona"], r["edad"]))
+    groups = {r[:2]: list(zip(r["id_persona"], r["edad"])) for r in group_rows(persons, ["id_vivienda", "id_hogar"]).collect()}
+    assert {key: [row for k in range(len(found)) for row in found[k]] for key, found in chunks.items()} == groups
+    assert all(len(found[k]) == 7 for found in chunks.values() for k in range(len(found) - 1)) and max(map(len, chunks.values())) > 50
+
+
+def test_written_names_find_the_nearest_place(spark):
+    """Against the distance to every place, on names and slips made up for the test."""
+    names = ["Aldea Ñuble", "Aldea Nube", "Río", "Rió Azul", "San Tomé", "San Tome", "Él", "Puerto de la Niebla"]
+    written = ["aldea nubl", "ALDEA ÑUBE", "rio", "ri", "r", "", None, "san tomee", "puerto la niebla", "puertdelaniebla", "el", "xyz", "x" * 3000]
+
+    def bare(text):
+        return "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    expected = {}
+    for text in written[:-1]:
+        near = sorted((distance(bare(text), bare(name)), str(k)) for k, name in enumerate(names)) if text is not None else []
+        if near and near[0][0] <= 2:
+            expected[text] = near[0][1], near[0][0]
+    places = spark.createDataFrame([(str(k), name) for k, name in enumerate(names)], "codigo string, territorio string")
+    found = resolve_names(spark.createDataFrame([(t,) for t in written * 2], "written string"), places).collect()
+    assert len(found) == len(expected) and {r["written"]: tuple(r)[1:] for r in found} == expected
+
+
+def test_older_snapshots_are_read_by_name_or_refused(spark):
+    fields = [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "home", "type": "RECORD", "fields": [
+        {"name": "rooms", "type": "INTEGER"}, {"name": "kind", "type": "STRING"}]}]
+    current = spark.createDataFrame([(1, (2, "mill"))], "id long, home struct<rooms: long, kind: string>")
+    older = spark.createDataFrame([((3,), 5), (None, 6)], "home struct<rooms: int>, id int")
+    found = read_snapshots({"current": current, "older": older}, fields)
+    assert sorted(map(str, found.collect())) == sorted(map(str, [
+        Row(snapshot="current", id=1, home=Row(rooms=2, kind="mill")), Row(snapshot="older", id=5, home=Row(rooms=3, kind=None)),
+        Row(snapshot="older", id=6, home=None)]))
+    for schema, field in [("id long, home struct<rooms: double>", "home.rooms"), ("id string", "id"), ("home struct<rooms: int>", "id"),
+                          ("id long, home struct<rooms: int, roof: int>", "home.roof"), ("id long, home string", "home")]:
+        with pytest.raises(SchemaMismatch, match=field):
+            read_snapshots({"older": spark.createDataFrame([], schema)}, fields)

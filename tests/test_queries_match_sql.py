@@ -13,7 +13,7 @@ SQL = sql_statements()
 # repeated rows and repeated keys.
 ODD = ["denormalize", "nest_dwelling", "first_dwelling_per_id", "childless_households",
        "malformed_children", "duplicate_parents", "unknown_codes", "person_reconciliation",
-       "codebook_coverage", "cogroup_dwellings_households", "territory_lint"]
+       "codebook_coverage", "cogroup_dwellings_households", "territory_lint", "quarantine_invalid_rows"]
 
 
 def _check(spark, name, base_dir):
@@ -37,10 +37,34 @@ def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("fn", ["write_table", "write_clustered", "write_jsonl", "clean_record",
-                                "conform_to_schema", "denormalize_stream"])
+                                "conform_to_schema", "denormalize_stream", "denormalize_arriving_tables"])
 def test_written_and_streamed_results_equal_the_job(spark, small_dir, fn):
     df = getattr(queries, fn)(spark, small_dir)
     columns, want = duckdb_rows(SQL["denormalize"], small_dir)
     got = spark_rows(df)
     assert df.columns == columns
     assert got == want, diff(got, want)
+
+
+def test_joins_of_bucketed_tables_match_sql(spark, small_dir):
+    got, (columns, want) = spark_rows(queries.nest_household_from_buckets(spark, small_dir)), duckdb_rows(SQL["nest_household"], small_dir)
+    assert got == want, diff(got, want)
+
+
+def test_summaries_are_near_the_exact_figures(spark, odd_dir):
+    """Every place has its row, with distinct persons within 5 % and an age that at most 52 % lie below or above."""
+    found = {tuple(r)[:4]: (r["persons"], r["median_age"]) for r in queries.territorial_summaries_approx(spark, odd_dir).collect()}
+    _, rows = duckdb_rows(f"""
+        WITH d AS ({SQL["denormalize"].rstrip().rstrip(";")}),
+        placed AS (SELECT ubicacion.region AS r, ubicacion.provincia AS p, ubicacion.comuna AS c, * FROM d)
+        SELECT CASE grouping(r, p, c) WHEN 0 THEN 'comuna' WHEN 1 THEN 'provincia' WHEN 3 THEN 'region' ELSE 'pais' END, r, p, c,
+               count(DISTINCT (id_vivienda, id_hogar, id_persona)), list(edad) FILTER (edad >= 0)
+        FROM placed GROUP BY ROLLUP (r, p, c)""", odd_dir)
+    assert {row[:4] for row in rows} == set(found) and len(found) == sum(rows.values())
+    for *place, persons, ages in rows:
+        estimate, median = found[tuple(place)]
+        assert abs(estimate - persons) <= 0.05 * persons
+        if ages:
+            assert median in ages and max(sum(a < median for a in ages), sum(a > median for a in ages)) <= 0.52 * len(ages)
+        else:
+            assert median is None
