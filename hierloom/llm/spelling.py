@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -37,19 +38,27 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     A word is a run of Latin letters as long as possible, with A-Z in lower case.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
-            for text in batch["text"]:
-                found.update(LETTERS.findall(lower_latin(text)))
-            yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": list(found.values())})
+            for text in batch.column("text"):
+                found.update(LETTERS.findall(lower_latin(text.as_py())))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     texts = docs.select(docs[text_col].alias("text")).where("text is not null")
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def reduced_keys(letters: np.ndarray) -> np.ndarray:
-    """Keys of words of one length, given as rows of code points: each word's own reduced key, then all others one edit away.
+def same_length(words: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the words of each length, with their code points as rows."""
+    sizes = words.str.len().to_numpy()
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield at, np.frombuffer("".join(words.iloc[at]).encode("utf-32-le"), np.uint32).reshape(len(at), size)
+
+
+def reduced_keys(letters: np.ndarray, edited: bool = True) -> np.ndarray:
+    """Each word's reduced key and, if ``edited``, all keys one edit away; words are rows of code points.
 
     A reduced word's key is the sum of its symbols (1 and up) times powers of ``BASE``.
     """
@@ -58,25 +67,32 @@ def reduced_keys(letters: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.r_[1, np.full(size, BASE, np.uint64)].astype(np.uint64))
     before = np.c_[np.zeros(rows, np.uint64), np.cumsum(symbols * powers[:-1], axis=1, dtype=np.uint64)]
     own, after = before[:, -1:], before[:, -1:] - before
-    deleted = before[:, :-1] + after[:, 1:] * np.uint64(INVERSE)
-    edited = [deleted]
+    if not edited:
+        return own.view(np.int64)
+    found = [own, before[:, :-1] + after[:, 1:] * np.uint64(INVERSE)]  # deleted
     for symbol in np.arange(1, SYMBOLS + 1, dtype=np.uint64):
-        edited.append(before + symbol * powers + after * np.uint64(BASE))  # inserted
-        edited.append(own + (symbol - symbols) * powers[:-1])  # replaced
-    return np.hstack([own, *edited]).view(np.int64)
+        found.append(before + symbol * powers + after * np.uint64(BASE))  # inserted
+        found.append(own + (symbol - symbols) * powers[:-1])  # replaced
+    return np.hstack(found).view(np.int64)
+
+
+@F.pandas_udf(LongType())
+def reduced_key(words: pd.Series) -> pd.Series:
+    found = np.empty(len(words), np.int64)
+    for at, letters in same_length(words):
+        found[at] = reduced_keys(letters, edited=False)[:, 0]
+    return pd.Series(found)
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def neighbourhood(words: pd.Series) -> pd.Series:
-    """Each word's reduced key, then the other keys one edit away from it, each once."""
+    """Each word's reduced key and all keys one edit away from it, each once."""
     found = np.empty(len(words), object)
-    sizes = words.str.len().to_numpy()
-    for size in np.unique(sizes):
-        at = np.flatnonzero(sizes == size)
-        letters = np.frombuffer("".join(words.iloc[at]).encode("utf-32-le"), np.uint32).reshape(len(at), size)
-        for row, keys in zip(at, reduced_keys(letters)):
-            others = np.unique(keys[1:])
-            found[row] = np.r_[keys[:1], others[others != keys[0]]]
+    for at, letters in same_length(words):
+        keys = np.sort(reduced_keys(letters), 1)
+        first = np.diff(keys, axis=1, prepend=keys[:, :1] - 1) != 0
+        for row, k, new in zip(at, keys, first):
+            found[row] = k[new]
     return pd.Series(found)
 
 
@@ -85,9 +101,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. Every pair comes both ways.
     """
-    keys = neighbourhood("word")
-    asked = words.select("word", F.explode(keys).alias("key"))
-    known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.get(keys, F.lit(0)).alias("key"))
+    asked = words.select("word", F.explode(neighbourhood("word")).alias("key"))
+    known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), reduced_key("word").alias("key"))
     return asked.join(known, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
