@@ -12,21 +12,25 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from hierloom.llm.tables import texts
 
 SPACE = "▁"  # stands for a space in the pieces
 # No piece goes on after a space that follows a word, so words with the spaces before them are encoded apart.
 WORD = re.compile(f" *[^ {SPACE}]+| +|{SPACE}")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+SLICE_ROWS = 200  # texts that a worker holds encoded at a time
 REMEMBERED_CHARS = 40
 SPELT = -1e3  # score of a character spelt as bytes: worse than any way through the pieces
 
@@ -143,9 +147,15 @@ def encode_and_decode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", t
     ``decode`` after ``encode`` gives the same rows, but Spark merges the two
     steps and then encodes for each of both columns.
     """
-    @F.pandas_udf("struct<piece_ids:array<int>,text:string>")
-    def both(column: pd.Series) -> pd.DataFrame:
-        ids = pd.Series([pieces.encode(text) for text in column], dtype=object)
-        return pd.DataFrame({"piece_ids": ids, "text": pd.Series([pieces.decode(i) for i in ids], dtype=object)})
-
-    return texts(docs, id_col, text_col).select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = [pieces.encode(text) for text in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
+                    pa.array([pieces.decode(i) for i in ids], pa.string())], ["doc_id", "piece_ids", "text"])
+
+    rows = texts(docs, id_col, text_col)
+    schema = StructType([rows.schema["doc_id"], StructField("piece_ids", ArrayType(IntegerType())), StructField("text", StringType())])
+    return rows.mapInArrow(both, schema)
