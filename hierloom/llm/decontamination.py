@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierloom.llm.tables import stored, texts
+from hierloom.llm.tables import place, stored, texts
 from hierloom.llm.words import shingles, with_shingle_hashes, words
 
 # MinHash values of all items together that are sent to every task (16 bytes each); more are joined by shuffle.
@@ -64,6 +64,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
 
 def without_items(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop the documents that hold a benchmark item; the others stay as they are, also those without an id."""
-    found = find_items(docs, benchmark, containment, id_col, text_col).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs[id_col] == found["found_id"], "left_anti")
+    """Drop the documents that hold a benchmark item; the others stay as they are.
+
+    Every row is judged by its own text, also those without an id and those that share one.
+    """
+    marked = docs.withColumn("_place", place(docs[id_col], docs[text_col]))
+    found = find_items(marked, benchmark, containment, "_place", text_col).select(F.col("doc_id").alias("found")).distinct()
+    return marked.join(found, marked["_place"] == found["found"], "left_anti").drop("_place")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierloom.llm.tables import connected_components, stored, texts
+from hierloom.llm.tables import connected_components, place, stored, texts
 
 SEED = 42
 SHINGLES_AT_ONCE = 100_000
@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose SimHash fingerprints are linked by at most ``max_bits`` differing bits.
 
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the
-    smallest id that chains of links reach, one row per input row. Texts
+    smallest id that chains of links reach, one row per input row. Ids may be
+    of any type that has an order. Texts
     without words (null, empty, white space) have fingerprint 0 and are linked
     like any other. Rows without an id take part; ``component_id`` is null
     where no member has an id.
@@ -162,10 +163,10 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, all columns unchanged.
 
-    Rows without an id stay, since no group can name them; of rows that share
-    an id, one stays.
+    Every row is judged by its text. Rows without an id come last in their
+    group, and of rows that share an id the text decides. Rows equal in id and
+    text count as one.
     """
-    found = near_duplicates(docs.where(docs[id_col].isNotNull()), id_col, text_col, shingle_words, max_bits)
-    first = found.select(F.col("component_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs[id_col] == first["kept_id"], "left_semi")
-    return kept.dropDuplicates([id_col]).unionByName(docs.where(docs[id_col].isNull()))
+    marked = docs.withColumn("_place", place(docs[id_col], docs[text_col]))
+    first = near_duplicates(marked, "_place", text_col, shingle_words, max_bits).select("component_id").distinct()
+    return marked.join(first, marked["_place"] == first["component_id"], "left_semi").dropDuplicates(["_place"]).drop("_place")

@@ -63,8 +63,8 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(self.offset + total / max(count, 1), -40, 40))))
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim: int = 8, epochs: int = 5,
-          batch: int = 32, rate: float = 0.5, seed: int = 7) -> SubwordModel:
+def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim: int = 8, epochs: int = 8,
+          batch: int = 32, rate: float = 0.2, seed: int = 7) -> SubwordModel:
     """Fit table and softmax by Adagrad on bags of (table rows, shares of the text)."""
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (1 << TABLE_BITS, dim)).astype(np.float32)
@@ -72,6 +72,9 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim: in
     seen_table = np.full(1 << TABLE_BITS, 1e-6, np.float32)
     seen_softmax, seen_offset = np.full((dim, 2), 1e-2, np.float32), np.full(2, 1e-2, np.float32)
     usable = np.array([i for i, (rows, _) in enumerate(bags) if len(rows)], int)
+    classes = [usable[labels[usable] == label] for label in (0, 1)]
+    if all(map(len, classes)):  # both classes weigh the same: texts of the rarer one come more often
+        usable = np.concatenate([np.resize(c, max(map(len, classes))) for c in classes])
     for _ in range(epochs if len(usable) else 0):
         rng.shuffle(usable)
         for start in range(0, len(usable), batch):

@@ -62,6 +62,17 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_rows_are_judged_by_text_whatever_their_ids(spark):
+    """Null and repeated ids neither hide a copy or a benchmark item nor cost another text its place."""
+    one, other, item = (" ".join(made_up(seed, 60)) for seed in (901, 902, 903))
+    rows = frame(spark, [(7, one), (None, one), (7, other), (8, other), (None, None), (9, ""), (None, item), (7, item)])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.one_per_group(rows).collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (7, other), (7, item), (9, "")], key=str)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = [(r["doc_id"], r["text"]) for r in decontamination.without_items(rows, benchmark).collect()]
+    assert sorted(left, key=str) == sorted([(7, one), (None, one), (7, other), (8, other), (None, None), (9, "")], key=str)
+
+
 @pytest.mark.parametrize("piece_rows", [5, 20_000])
 def test_simhash_links_whole_crowds(spark, monkeypatch, piece_rows):
     """Fingerprints in one tight cluster stay linked however their meeting places are split."""
