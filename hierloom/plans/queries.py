@@ -345,6 +345,14 @@ def write_clustered(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_records(writers.read_table(spark, location))
 
 
+def write_by_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job's rows laid out so that a filter on sexo, edad or p23_est_civil alone skips files, read back."""
+    location = fresh_location(spark, "write_by_curve")
+    rows = writers.stored(census_job(spark, base_dir).output(), "nested")
+    writers.write_by_curve(rows, location, census.CLUSTER_COLUMNS, census.PERSON_KEY)
+    return flatten_records(writers.read_table(spark, location))
+
+
 def write_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job's rows written as JSON Lines and read back with the declared schema."""
     job = census_job(spark, base_dir)

@@ -21,7 +21,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from hierloom.operators.schema import to_struct_type
 from hierloom.session import fresh_location
@@ -108,6 +108,41 @@ def write_clustered(df: DataFrame, location: str, columns: list[str],
     return write_table(clustered(df, columns, tiebreak, partitions), location)
 
 
+def curve_place(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
+    """A row's place on a space-filling curve over ``columns``, numbers or text.
+
+    Each value is ranked among 2**``bits`` equally full ranges of its column,
+    NULL lowest, and the bits of the ranks are interleaved. Rows near each other
+    on the curve are near in every column, so files of such rows can be skipped
+    whichever column a filter is on. One pass finds the ranges.
+    """
+    def as_number(column: str) -> Column:
+        if not isinstance(df.schema[column].dataType, StringType):
+            return F.col(column).cast("double")
+        return F.conv(F.rpad(F.hex(F.encode(column, "UTF-8")), 12, "0"), 16, 10).cast("double")  # the first six bytes
+
+    numbers = [as_number(c) for c in columns]
+    cuts = [k / (1 << bits) for k in range(1, 1 << bits)]
+    found = df.agg(*(F.percentile_approx(n, cuts).alias(f"cuts{k}") for k, n in enumerate(numbers))).first()
+    place = F.lit(0).cast("long")
+    for k, number in enumerate(numbers):
+        limits = F.array(*map(F.lit, sorted(set(found[k] or [])))).cast("array<double>")
+        rank = F.when(number.isNull(), 0).otherwise(F.size(F.filter(limits, lambda x: x <= number)))
+        for bit in range(bits):
+            value = F.shiftright(rank, bit).bitwiseAND(F.lit(1)).cast("long")
+            place = place.bitwiseOR(F.shiftleft(value, bit * len(columns) + k))
+    return place
+
+
+def write_by_curve(df: DataFrame, location: str, columns: list[str], tiebreak: list[str], partitions: int | None = None) -> str:
+    """Replace the table at ``location`` with ``df`` laid out so that a filter on any one of ``columns`` skips files.
+
+    ``tiebreak`` lets rows that are equal in ``columns`` spread over several files.
+    """
+    placed = df.withColumn("__place", curve_place(df, columns))
+    return write_table(clustered(placed, ["__place"], tiebreak, partitions).drop("__place"), location)
+
+
 def write_jsonl(df: DataFrame, path: str) -> str:
     """Write ``df`` to a new folder as UTF-8 JSON Lines, NULL fields kept as null."""
     (df.write.mode("errorifexists").option("ignoreNullFields", "false")

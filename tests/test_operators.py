@@ -186,3 +186,17 @@ def test_older_snapshots_are_read_by_name_or_refused(spark):
                           ("id long, home struct<rooms: int, roof: int>", "home.roof"), ("id long, home string", "home")]:
         with pytest.raises(SchemaMismatch, match=field):
             read_snapshots({"older": spark.createDataFrame([], schema)}, fields)
+
+
+def test_a_filter_on_any_column_skips_most_files_of_the_curve(spark, small_dir, tmp_path):
+    columns = ["edad", "comuna", "name"]
+    rows = read_census_tables(spark, small_dir).persons.withColumn("name", F.sha2(F.col("id_vivienda").cast("string"), 256))
+    location = str(tmp_path / "curve")
+    version = writers.write_by_curve(rows, location, columns, ["id_vivienda", "id_hogar", "id_persona"], partitions=64)
+    written = spark.read.parquet(f"{location}/data/{version}")
+    assert written.columns == rows.columns and written.exceptAll(rows).isEmpty() and written.count() == rows.count()
+    ends = written.groupBy(F.input_file_name()).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max))).collect()
+    for column in columns:
+        value = rows.where(f"{column} is not null").agg(F.median(column) if column != "name" else F.lit("80")).first()[0]
+        met = sum(r[f"min_{column}"] is not None and r[f"min_{column}"] <= value <= r[f"max_{column}"] for r in ends)
+        assert met <= len(ends) / 2, (column, met, len(ends))

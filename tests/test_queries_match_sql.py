@@ -36,7 +36,7 @@ def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("fn", ["write_table", "write_clustered", "write_jsonl", "clean_record",
+@pytest.mark.parametrize("fn", ["write_table", "write_clustered", "write_by_curve", "write_jsonl", "clean_record",
                                 "conform_to_schema", "denormalize_stream", "denormalize_arriving_tables"])
 def test_written_and_streamed_results_equal_the_job(spark, small_dir, fn):
     df = getattr(queries, fn)(spark, small_dir)
