@@ -281,12 +281,15 @@ def territorial_indicators(job: CensusJob) -> DataFrame:
         F.count_if(age.between(0, 14)).alias("aged_0_14"), F.count_if(age >= 65).alias("aged_65_plus"),
         F.sum(F.when(age >= 0, age)).alias("years"), F.count_if(age >= 0).alias("aged"))
     level = F.element_at(F.array(*map(F.lit, LEVELS)), (F.grouping_id() + 1).cast("int"))
-    sums = [F.sum(c).alias(c) for c in ("persons", "women", "aged_0_14", "aged_65_plus")]
-    return per_household.rollup(*places).agg(
+    counts = ["persons", "women", "aged_0_14", "aged_65_plus"]
+    sums = [F.sum(c).alias(c) for c in counts]
+    # A row that counts nobody, so that the whole country has its row even without any person.
+    nobody = per_household.sparkSession.range(1).select(*(F.lit(0).cast("long").alias(c) for c in counts))
+    return per_household.unionByName(nobody, allowMissingColumns=True).rollup(*places).agg(
         level.alias("level"), *sums, F.try_divide(F.sum("years"), F.sum("aged")).cast("double").alias("mean_age"),
         F.count_distinct(*census.HOUSEHOLD_KEY).alias("households"),
         F.count_distinct(*census.DWELLING_KEY).alias("dwellings")).select(
-        "level", *places, "persons", "women", "aged_0_14", "aged_65_plus", "mean_age", "households", "dwellings")
+        "level", *places, *counts, "mean_age", "households", "dwellings").where("level = 'pais' or persons > 0")
 
 
 def household_composition(job: CensusJob) -> DataFrame:

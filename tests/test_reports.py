@@ -115,3 +115,8 @@ def test_dictionaries_from_delimited_text(spark, tmp_path):
         ("sexo", "1", " él "), ("sexo", "2", 'a;"b"\nc'), ("p37_alfabet", "NA", "")}
     assert [tuple(r) for r in read.territories.collect()] == [("7", "Región", "Lirio, islas")]
     assert CensusJob(read).output().count() == len(PERSONS)
+
+
+def test_a_country_without_persons_has_its_row(spark):
+    found = reports.territorial_indicators(CensusJob(tables(spark, persons=[]), hot_share=None)).collect()
+    assert [tuple(r) for r in found] == [("pais", None, None, None, 0, 0, 0, 0, None, 0, 0)]
