@@ -61,10 +61,10 @@ def _lines(spark, name, texts):
 def test_parse_codebook_lines(spark):
     # Made-up dictionary lines with a byte-order mark, carriage returns, a
     # zero-width space, a blank line, an empty label and a ';' inside a label.
-    texts = ["\ufeffCampo;Codigo;Descripcion\r", "sexo;1;Hombre\r", "parentesco;3\u200b;Conviviente civil\r",
+    texts = ["\ufeffCampo;Codigo;Descripcion\r", "sexo;1;Hombre\r", "parentesco;3\u200b;Compañera de barca\r",
              "  \r", "p37_alfabet;NA;\r", "p14;4;Pellets; incluye casos\r", "zona; 2 ;Zona rural  "]
     out = [tuple(r) for r in parse_codebook_lines(_lines(spark, "a.csv", texts), "a.csv").orderBy("linea").collect()]
-    assert out == [(2, "sexo", "1", "Hombre"), (3, "parentesco", "3", "Conviviente civil"),
+    assert out == [(2, "sexo", "1", "Hombre"), (3, "parentesco", "3", "Compañera de barca"),
                    (5, "p37_alfabet", "NA", ""), (6, "p14", "4", "Pellets; incluye casos"),
                    (7, "zona", "2", "Zona rural")]
 
