@@ -3,9 +3,11 @@
 Each line gets a 60-bit SimHash of its different words; each word counts once,
 so that separators do not make lines look alike. Lines of few words for their
 length, as in scripts without spaces, get one of their runs of three characters.
-Only lines that are short in words and in characters are left alone.
-Lines meet in every pair of the six blocks of 10 bits that it has: fingerprints
-within four bits always agree in such a pair, those further apart often do.
+Lines that are short both in words and in characters are left alone by default.
+Lines meet in every pair of the seven blocks that it has, if their lengths fall
+into one class: fingerprints within five bits always agree in such a pair, those
+further apart often do. The classes of each pair of blocks are shifted against
+those of the others, so that a border between two lengths parts them in few.
 There a pair of lines is taken up when few bits differ and the lengths allow
 the asked similarity, and it counts when the edit distance says so. Large groups of near copies never become a list of all their pairs: lines
 are first tied to one line of their block, and only lines of different groups
@@ -15,21 +17,24 @@ that still share a block are compared with each other.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.llm.tables import connected_components, stored, texts
 
-# Lines below both are everyday phrases rather than copied passages; they are never removed.
+# Lines below both are everyday phrases rather than copied passages; they stay unless the caller says otherwise.
 MIN_WORDS, MIN_CHARS = 5, 25
 # With more characters for each different word, a line's words say too little about it.
 CHARS_A_WORD = 16
 LANES, SHIFTS = 3, 20
 LANE_BITS = SHIFTS + 1
 LANE_ONES = sum(1 << LANE_BITS * lane for lane in range(LANES))
-BLOCK_BITS = 10
+BLOCKS = 7
+BLOCK_BITS = 9  # the widest block; 60 bits make four of 9 and three of 8
+# Lines of one length class differ by less than this in the logarithm of their length.
+LENGTH_CLASS = 0.4
 # Of 60 bits; near lines differ in about 6, unrelated ones in about 20.
 MAX_BITS = 10
 # Lines whose text is looked up through a broadcast of their keys (24 bytes each); more are joined by shuffle.
@@ -55,7 +60,7 @@ def has_few_words(words: Column, n_chars: Column) -> Column:
     return (n_chars >= MIN_CHARS) & (F.size(words) < F.greatest(F.lit(MIN_WORDS), n_chars / CHARS_A_WORD))
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
+def line_fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``copy``, ``pos``, both line keys, ``n_chars`` and ``print`` of each compared line.
 
     Counts of three fingerprint bits share one long sum, in lanes of 21 bits.
@@ -73,18 +78,23 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     sums = hashed.groupBy(*keys).agg(F.count("*").alias("n"), *(
         F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(LANE_ONES))).alias(f"bits{i}") for i in range(SHIFTS)))
     lift = (F.lit(1 << SHIFTS) - F.floor(F.col("n") / 2) - 1) * F.lit(LANE_ONES)
-    sums = sums.where((F.col("n") >= MIN_WORDS) | (F.col("n_chars") >= MIN_CHARS)).withColumn("lift", lift)
+    sums = sums.where((F.col("n") >= min_words) | (F.col("n_chars") >= min_chars)).withColumn("lift", lift)
     bits = [F.shiftleft(F.shiftright(F.col(f"bits{i}") + F.col("lift"), SHIFTS).bitwiseAND(F.lit(LANE_ONES)), i)
             for i in range(SHIFTS)]
     return sums.select(*keys, reduce(Column.bitwiseOR, bits).alias("print"))
 
 
-def meeting_places(fingerprint: Column) -> Column:
-    """A number for each pair of blocks, made of both blocks' bits and the pair's place in the list."""
-    blocks = [F.shiftright(fingerprint, LANE_BITS * lane + start).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-              for lane in range(LANES) for start in range(0, SHIFTS, BLOCK_BITS)]
-    return F.array(*(F.shiftleft(a, BLOCK_BITS) + b + F.lit(k << 2 * BLOCK_BITS)
-                     for k, (a, b) in enumerate(combinations(blocks, 2))))
+def meeting_places(fingerprint: Column, n_chars: Column) -> Column:
+    """A number for each pair of blocks, made of both blocks' bits, the class of the length and the pair's place in the list."""
+    packed = reduce(Column.bitwiseOR, (
+        F.shiftright(fingerprint, lane).bitwiseAND(F.lit((1 << SHIFTS) - 1 << SHIFTS * lane)) for lane in range(LANES)))
+    edges = [LANES * SHIFTS * k // BLOCKS for k in range(BLOCKS + 1)]
+    blocks = [F.shiftright(packed, start).bitwiseAND(F.lit((1 << end - start) - 1)) for start, end in pairwise(edges)]
+    pairs = list(combinations(blocks, 2))
+    length = F.log(F.greatest(n_chars, F.lit(1))) / LENGTH_CLASS
+    return F.array(*(
+        F.shiftleft(F.floor(length + k / len(pairs)) * len(pairs) + k, 2 * BLOCK_BITS) + F.shiftleft(a, BLOCK_BITS) + b
+        for k, (a, b) in enumerate(pairs)))
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -93,6 +103,31 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
         F.least(f"{a}.n_chars", f"{b}.n_chars") >= F.greatest(f"{a}.n_chars", f"{b}.n_chars") * similarity)
 
 
+def edits_by_word(a: Column, b: Column) -> Column:
+    """Characters that one way of turning the words ``a`` into ``b`` touches; the edit distance is never larger.
+
+    It walks along both lists, skips a word that only one side has, and rewrites
+    a word that differs. Lines with a few changed words need no more than this,
+    at a cost that grows with their words and not with the square of their length.
+    """
+    def state(at: Column, edits: Column) -> Column:
+        return F.struct(at.alias("at"), edits.alias("edits"))
+
+    def step(walk: Column, i: Column) -> Column:
+        at, edits = walk["at"], walk["edits"]
+        word, other = F.get(a, i), F.get(b, at)
+        return (F.when(word == other, state(at + 1, edits))
+                .when(other.isNull() | (F.get(a, i + 1) == other), state(at, edits + F.length(word) + 1))
+                .when(F.get(b, at + 1) == word, state(at + 2, edits + F.length(other) + 1))
+                .otherwise(state(at + 1, edits + F.greatest(F.length(word), F.length(other)))))
+
+    def with_rest(walk: Column) -> Column:
+        rest = F.slice(b, walk["at"] + 1, F.greatest(F.size(b) - walk["at"], F.lit(0)))
+        return walk["edits"] + F.aggregate(rest, F.lit(0), lambda total, word: total + F.length(word) + 1)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(a) - 1), state(F.lit(0), F.lit(0)), step, with_rest)
+
+
 def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose edit distance is within the share of the longer line that the similarity leaves."""
     both = pairs.join(line_texts.toDF("a", "text_a"), "a").join(line_texts.toDF("b", "text_b"), "b")
@@ -104,21 +139,17 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     few = [has_few_words(words, F.length(c)) for words, c in zip(word_sets, ("text_a", "text_b"), strict=True)]
     both = both.where(few[0] | few[1] | (
         F.size(F.array_intersect(*word_sets)) * 2 >= F.greatest(*map(F.size, word_sets))))
-    # Rewriting each word that differs from the one in its place is one way to edit, so the distance is no larger.
-    word_lists = [F.split(c, " ") for c in ("text_a", "text_b")]
-    rewritten = F.aggregate(
-        F.zip_with(*word_lists, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)))),
-        F.lit(0), lambda total, chars: total + chars)
-    in_place = (F.size(word_lists[0]) == F.size(word_lists[1])) & (rewritten <= most)
     # Few bytes but much work, so it is dealt out by rows; storing the answers keeps the work behind that.
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = in_place | (distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))
-    return stored(both.repartition(parts).select("a", "b", near.alias("near")), "compared-lines").where("near").select("a", "b")
+    near = (edits_by_word(F.col("words_a"), F.col("words_b")) <= most) | (distance(small) >= 0) | ((most > SMALL_EDIT) & (distance(most) >= 0))
+    # The words are columns of their own, since the walk would split the texts again at every step.
+    both = both.repartition(parts).withColumns({"words_a": F.split("text_a", " "), "words_b": F.split("text_b", " ")})
+    return stored(both.select("a", "b", near.alias("near")), "compared-lines").where("near").select("a", "b")
 
 
 def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of the distinct ``lines`` (``line_id``) that are near copies of others."""
-    met = lines.select("line_id", "print", "n_chars", F.explode(meeting_places(F.col("print"))).alias("block"))
+    met = lines.select("line_id", "print", "n_chars", F.explode(meeting_places(F.col("print"), F.col("n_chars"))).alias("block"))
     shared = stored(met.alias("a").join(
         met.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.line_id") != F.col("b.line_id"))
         & _may_match("a", "b", similarity), "left_semi"), "shared-blocks")
@@ -143,14 +174,17 @@ def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> Da
     return connected_components(tied.union(_verified(apart, line_texts, similarity)))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
+                   min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Lines to remove: ``doc_id``, ``copy`` (hash of the whole text) and ``positions`` (from 0).
 
     Of each group of equal or near lines, the one in the smallest document id
-    (null first) stays, and there the one that comes first.
+    (null first) stays, and there the one that comes first. Lines with fewer
+    than ``min_words`` different words and fewer than ``min_chars`` characters
+    are left alone; with both at 0 every line takes part, blank ones included.
     """
     docs = texts(docs, id_col, text_col)
-    lines = stored(line_fingerprints(docs), "lines")
+    lines = stored(line_fingerprints(docs, min_words, min_chars), "lines")
     place = F.struct("doc_id", "copy", "pos")
     distinct = stored(lines.groupBy("key", "key2").agg(
         F.min(place).alias("kept"), F.count("*").alias("n"), F.first("print").alias("print"),
@@ -164,13 +198,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.collect_list("pos").alias("positions"))
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
+                min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents without their repeated lines, all columns in place; ``text_col`` holds what is left.
 
     Null texts stay null. A document that loses every line has an empty text.
     Rows with the same id and text count as one document and keep the same lines.
     """
-    gone = repeated_lines(docs, id_col, text_col, similarity)
+    gone = repeated_lines(docs, id_col, text_col, similarity, min_words, min_chars)
     lines = F.split(docs[text_col], "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["positions"])
     text = F.when(gone["positions"].isNull(), docs[text_col]).otherwise(

@@ -5,6 +5,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hierloom.llm import decontamination, line_dedup, simhash
 from hierloom.llm.tables import connected_components
@@ -107,20 +108,44 @@ def test_near_lines_match_their_group(spark):
     assert sum(text != "" for text in left.values()) <= 3
 
 
-def test_lines_within_four_bits_always_meet(spark):
-    """Wherever the differing bits of two fingerprints lie, up to four of them don't keep near lines apart."""
+def test_lines_within_five_bits_always_meet(spark):
+    """Wherever the differing bits of two fingerprints lie, up to five of them don't keep near lines apart."""
     rows = []
     for seed in range(60):
         words = made_up(1000 + seed, 120)
         rows += [(2 * seed, " ".join(words)), (2 * seed + 1, " ".join(["edited", *words[1:]]))]
     prints = {r["doc_id"]: r["print"] for r in line_dedup.line_fingerprints(frame(spark, rows)).collect()}
     apart = {k: prints[k] ^ prints[k + 1] for k in range(0, 120, 2)}
-    near = {k for k, bits in apart.items() if bits.bit_count() <= 4}
+    near = {k for k, bits in apart.items() if bits.bit_count() <= 5}
     assert any(all(apart[k] >> 21 * lane & 0xFFFFF for lane in range(3)) for k in near)
     left = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame(spark, rows)).collect()}
     assert {k for k in near if left[k + 1] != ""} == set()
 
 
+def test_edits_by_word_are_never_fewer_than_the_edit_distance(spark):
+    """Made-up lines with words changed, dropped, added and swapped; an only or empty word is an edge of the walk."""
+    rng, rows = random.Random(8), [("", ""), ("one", ""), ("", "one"), ("a", "b c d"), ("a  b", "a b"), ("a b c", "c")]
+    for seed in range(60):
+        words = made_up(seed, 25)
+        other = list(words)
+        for _ in range(seed % 5):
+            k = rng.randrange(len(other))
+            other[k:k + 1] = rng.choice([[], ["new"], [other[k], "new"], [other[k], other[k - 1]]])
+        rows.append((" ".join(words), " ".join(other)))
+    pairs = spark.createDataFrame(rows, "a string, b string").withColumns({"x": F.split("a", " "), "y": F.split("b", " ")})
+    found = pairs.select(line_dedup.edits_by_word(F.col("x"), F.col("y")).alias("edits"), F.levenshtein("a", "b").alias("least"),
+                         (F.col("a") == F.col("b")).alias("same")).collect()
+    assert all(r["edits"] >= r["least"] for r in found)
+    assert all(r["edits"] == 0 for r in found if r["same"])
+
+
+def test_every_line_takes_part_on_request(spark):
+    rows = [(1, "ja\nnein"), (2, "ja\n\nwohl"), (3, "\nja")]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame(spark, rows), min_words=0, min_chars=0).collect()}
+    assert left == {1: "ja\nnein", 2: "\nwohl", 3: ""}
+    assert {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame(spark, rows)).collect()} == dict(rows)
+
+
 def test_long_lines_of_few_words_go_once(spark):
     """Made-up lines without spaces, with tabs, and of few long words: exact and near copies go, short lines stay."""
     rng = random.Random(5)
