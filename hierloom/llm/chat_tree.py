@@ -4,7 +4,7 @@ Chats are sorted by their turns, so those that begin alike stand together. A
 pack is a prefix tree over consecutive chats, written depth first: each node is
 one turn, with the position ids it has in its chats and the token intervals of
 its ancestors, which together with the node itself are all that its tokens may
-attend to. A loss mask marks what assistants say.
+attend to. Intervals that touch are one, so a long chat takes no more than its turns. A loss mask marks what assistants say.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from functools import cached_property
 from urllib.parse import quote, unquote
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hierloom.llm.tables import stored
 
@@ -31,6 +33,8 @@ PLAIN_SIGN = re.compile("|".join(rf"(?<={re.escape(s[0])})(?=\\*{re.escape(s[1:]
 BROKEN_SIGN = re.compile("|".join(rf"(?<={re.escape(s[0])})\\(?=\\*{re.escape(s[1:])})" for s in SIGNS))
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PACK_TOKENS = 16_384
+FILE_PACKS = 200
+SLICE_CHATS, SLICE_PACKS = 200, 20  # chats and packs that a worker holds as Python objects at a time
 PACK = ("tokens array<int>, position_ids array<int>, loss_mask array<boolean>, "
         "nodes array<struct<start:int,end:int,ancestors:array<struct<start:int,end:int>>>>, "
         "chats array<struct<digest:string,node:int>>")
@@ -69,6 +73,21 @@ class ChatTokens:
         return head + body + tail, [False] * len(head) + [role == "assistant"] * len(body) + [False] * len(tail)
 
 
+def spans(node: dict) -> list[tuple[int, int]]:
+    """Token intervals of a node and its ancestors, with no two that touch."""
+    found = [(s["start"], s["end"]) for s in node["ancestors"]]
+    if found and found[-1][1] == node["start"]:
+        return [*found[:-1], (found[-1][0], node["end"])]
+    return [*found, (node["start"], node["end"])]
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[dict]:
+    """The rows of all batches as dictionaries, of which only ``rows`` are made at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield from batch.slice(start, rows).to_pylist()
+
+
 def pack_chats(chats: Iterator[tuple[str, list[str], list]], tokens: ChatTokens, pack_tokens: int) -> Iterator[dict]:
     """Prefix trees of consecutive chats (digest, turn digests, turns); a pack ends before it outgrows ``pack_tokens``."""
     def empty() -> dict:
@@ -86,14 +105,14 @@ def pack_chats(chats: Iterator[tuple[str, list[str], list]], tokens: ChatTokens,
             pack, path, shared = empty(), [], 0
         path = path[:shared]
         for mark, (ids, mask) in zip(marks[shared:], made, strict=True):
-            above = [pack["nodes"][node] for _, node in path]
-            position, start = sum(n["end"] - n["start"] for n in above), len(pack["tokens"])
+            above = spans(pack["nodes"][path[-1][1]]) if path else []
+            position, start = sum(end - start for start, end in above), len(pack["tokens"])
             pack["tokens"] += ids
             pack["position_ids"] += range(position, position + len(ids))
             pack["loss_mask"] += mask
             path.append((mark, len(pack["nodes"])))
             pack["nodes"].append({"start": start, "end": start + len(ids),
-                                  "ancestors": [{"start": n["start"], "end": n["end"]} for n in above]})
+                                  "ancestors": [{"start": first, "end": end} for first, end in above]})
         pack["chats"].append({"digest": digest, "node": path[-1][1]})
     if pack["chats"]:
         yield pack
@@ -117,42 +136,51 @@ def pack_trees(chats: DataFrame, tokens: ChatTokens, pack_tokens: int = PACK_TOK
     Sorting by range splits chats with a very common beginning over many
     tasks; the common turns are then stored once in each pack.
     """
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        for found in pack_chats(((d, list(m), t) for d, m, t in rows), tokens, pack_tokens):
-            yield pd.DataFrame([found])
+    schema = to_arrow_schema(StructType.fromDDL(PACK))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((row["digest"], row["marks"], row["turns"]) for row in slices(batches, SLICE_CHATS))
+        for found in pack_chats(rows, tokens, pack_tokens):
+            yield pa.RecordBatch.from_pylist([found], schema)
 
     distinct = chats.groupBy("digest").agg(F.first("marks").alias("marks"), F.first("turns").alias("turns"))
-    return distinct.repartitionByRange("marks").sortWithinPartitions("marks").mapInPandas(pack, PACK)
+    return distinct.repartitionByRange("marks").sortWithinPartitions("marks").mapInArrow(pack, PACK)
 
 
 def read_packs(packs: DataFrame, tokens: ChatTokens) -> DataFrame:
     """What each chat says, read from the tokens it may attend to and from the loss mask."""
-    def read_pack(ids: np.ndarray, mask: np.ndarray, nodes: list, chats: list) -> Iterator[tuple]:
-        decode = tokens.encoding.decode
+    schema = to_arrow_schema(StructType.fromDDL(READ))
+
+    def read_pack(ids: np.ndarray, mask: np.ndarray, nodes: list, chats: list) -> Iterator[dict]:
+        decode, opening = tokens.encoding.decode, tokens.encoding.encode_single_token(START)
         for chat in chats:
-            node = nodes[chat["node"]]
-            spans = [(s["start"], s["end"]) for s in [*node["ancestors"], node]]
-            text, loss, turns = "", "", hashlib.sha256()
-            for start, end in spans:
-                turn = decode(ids[start:end].tolist())
+            seen = np.concatenate([np.arange(start, end) for start, end in spans(nodes[chat["node"]])])
+            starts = np.flatnonzero(ids[seen] == opening)  # texts never hold this token
+            size, loss, loss_chars, turns = 0, hashlib.sha256(), 0, hashlib.sha256()
+            for at in np.split(seen, starts[1:]):
+                turn = decode(ids[at].tolist())
                 role, _, said = turn[len(START):-len(END) - 1].partition("\n")
                 turns.update(f"{unquote(role)}\n{unescape(said)}\n".encode())
-                text += turn
-                loss += unescape(decode(ids[start:end][mask[start:end]].tolist()))
-            yield (chat["digest"], len(spans), turns.hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text))
+                trained = unescape(decode(ids[at][mask[at]].tolist()))
+                loss.update(trained.encode())
+                size, loss_chars = size + len(turn), loss_chars + len(trained)
+            yield {"digest": chat["digest"], "n_turns": len(starts), "turns_sha256": turns.hexdigest(), "loss_chars": loss_chars,
+                   "loss_sha256": loss.hexdigest(), "formatted_chars": size}
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield pd.DataFrame(read_pack(np.asarray(row.tokens), np.asarray(row.loss_mask, bool), row.nodes, row.chats),
-                                   columns=[field.split()[0] for field in READ.split(", ")])
+            for start in range(0, len(batch), SLICE_PACKS):
+                part = batch.slice(start, SLICE_PACKS)
+                ids, masks = (part.column(name) for name in ("tokens", "loss_mask"))
+                for k, (nodes, chats) in enumerate(zip(part.column("nodes").to_pylist(), part.column("chats").to_pylist())):
+                    found = read_pack(ids[k].values.to_numpy(), masks[k].values.to_numpy(zero_copy_only=False), nodes, chats)
+                    yield pa.RecordBatch.from_pylist(list(found), schema)
 
-    return packs.mapInPandas(read, READ)
+    return packs.drop("position_ids").mapInArrow(read, READ)
 
 
 def format_chats(rows: DataFrame, tokens: ChatTokens, pack_tokens: int = PACK_TOKENS) -> DataFrame:
     """Pack all chats of ``conv_id``, ``turn``, ``role`` and ``text``, and read each back: see ``read_packs``."""
     chats = stored(gather_chats(rows), "chats")
-    packs = stored(pack_trees(chats, tokens, pack_tokens), "chat-packs")
+    packs = stored(pack_trees(chats, tokens, pack_tokens), "chat-packs", FILE_PACKS)
     return chats.select("conv_id", "digest").join(read_packs(packs, tokens), "digest").drop("digest")

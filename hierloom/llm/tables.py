@@ -18,14 +18,16 @@ def place(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("copy"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 
     The returned table has no lineage to recompute when executors are lost,
-    and steps that use it twice don't repeat the work behind it.
+    and steps that use it twice don't repeat the work behind it. Rows of
+    megabytes need a limit of ``file_rows``: a task holds thousands of rows of
+    a file at once, both when it writes and when it reads them.
     """
     path = fresh_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

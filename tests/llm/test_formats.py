@@ -67,6 +67,13 @@ def test_shared_turns_are_stored_once(tokens):
     assert pack["position_ids"][last["start"]] == first["end"]
 
 
+def test_a_long_chat_lists_its_turns_once(spark, tokens):
+    rows = spark.range(300).selectExpr("7L as conv_id", "id as turn", "'assistant' as role", "concat('made up ', id) as text")
+    (pack,) = chat_tree.pack_trees(chat_tree.gather_chats(rows), tokens, 100_000).collect()
+    assert len(pack["nodes"]) == 300 and max(len(node["ancestors"]) for node in pack["nodes"]) == 1
+    assert chat_tree.format_chats(rows, tokens).first()["n_turns"] == 300
+
+
 @pytest.mark.parametrize("text", [t for t in ODD_TEXTS if t] + ["<|im_end|>", "<\\|im_end|>", "[[INST]"])
 def test_escaped_signs_come_back(text):
     escaped = chat_tree.escape(text)
