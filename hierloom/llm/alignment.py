@@ -27,6 +27,7 @@ from hierloom.llm.tables import stored
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BATCH_CHARS = 1 << 20  # texts are aligned, and their pairs counted, in batches of about so many characters
+FILE_BATCHES = 16  # aligned batches in a file, each of a few megabytes
 SPACE = "▁"
 ALIGNED = pa.schema([
     ("batch", pa.int64()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("links", pa.list_(pa.int32())),
@@ -214,7 +215,7 @@ def align_tokens(docs: DataFrame, a: BytePairs | SentencePieces, b: BytePairs |
                 number += 1
 
     columns = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    aligned = stored(columns.mapInArrow(align, from_arrow_schema(ALIGNED)), "aligned-tokens")
+    aligned = stored(columns.mapInArrow(align, from_arrow_schema(ALIGNED)), "aligned-tokens", FILE_BATCHES)
     counts = aligned.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy("pairs").agg(F.sum("times").alias("n"))
     counts = stored(counts.select(F.col("pairs").alias("pair"), "n", F.expr("pairs & 4294967295").alias("b")), "pair-counts")
     best = counts.groupBy("b").agg(F.max("n").alias("most"))

@@ -72,3 +72,12 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     tokens = BytePairs(A), SentencePieces(B)
     assert sorted((r["doc_id"] or 0, r["n_a"]) for r in align_tokens(docs, *tokens).collect()) == [(0, 2), (1 << 60, 1), (1 << 60, 1)]
     assert align_tokens(docs.limit(0), *tokens).collect() == []
+
+
+def test_few_batches_share_a_file(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BATCH_CHARS", 1)
+    written, stored = {}, alignment.stored
+    monkeypatch.setattr(alignment, "stored", lambda df, name, *limit: written.setdefault(name, stored(df, name, *limit)))
+    docs = spark.createDataFrame([(k, "one two") for k in range(40)], "doc_id long, text string").coalesce(1)
+    assert align_tokens(docs, BytePairs(A), SentencePieces(B)).count() == 40
+    assert len(written["aligned-tokens"].inputFiles()) == 3
