@@ -4,7 +4,8 @@ Letters are hashed to a few symbols, which shortens the list of all strings
 one edit away from a word. Two words one edit apart are still one edit apart,
 or equal, when written in those symbols. So each word's reduced neighbourhood
 is joined with the reduced vocabulary, and the edit distance of the original
-words decides.
+words decides. A vocabulary may have many millions of words, so no join sends
+one to all workers, which would pass it through the driver.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     asked = words.select("word", F.explode(neighbourhood("word")).alias("key"))
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), reduced_key("word").alias("key"))
-    return asked.join(known, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return asked.join(known.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def follow(forms: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def follow(forms: DataFrame) -> DataFrame:
         if found.where("moved").isEmpty():
             return found.drop("moved")
         on = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        found = found.join(on, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.expr("next is not null").alias("moved"))
+        found = found.join(on.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.expr("next is not null").alias("moved"))
 
 
 def group_variants(counts: DataFrame, least_letters: int = 5, least_n: int = 3, times: int = 2) -> DataFrame:
@@ -136,8 +137,8 @@ def group_variants(counts: DataFrame, least_letters: int = 5, least_n: int = 3,
     near = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("first"))
     common = -F.col("first.n") >= times * F.col("n")
-    found = stored(words.join(near, "word", "left").select(
+    found = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(common, F.col("first.near")).alias("form"),
         F.when(common, -F.col("first.n")).alias("form_n")), "word-forms")
-    return found.join(follow(found.where("form is not null")), "word", "left").select(
+    return found.join(follow(found.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -2,7 +2,7 @@
 
 import random
 
-from hierloom.llm.spelling import group_variants, word_counts
+from hierloom.llm.spelling import group_variants, near_words, word_counts
 
 
 def one_edit(a, b):
@@ -50,3 +50,9 @@ def test_counts_latin_runs_of_whole_texts(spark):
     docs = spark.createDataFrame([("Über den Ärger, Über×1", 1), ("ärger-\u212aelvin Kelvin kelvin", 2), ("", 3), (None, 4)], "text string, word int")
     assert dict(word_counts(docs).collect()) == {"Über": 1, "den": 1, "Ärger": 1, "Über×": 1, "ärger": 1, "kelvin": 2, "elvin": 1}
     assert group_variants(word_counts(docs.limit(0))).collect() == []
+
+
+def test_no_vocabulary_passes_through_the_driver(spark):
+    rows = spark.createDataFrame([("garden", 9), ("gardan", 3)], "word string, n long")
+    for found in (near_words(rows), group_variants(rows)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
