@@ -113,6 +113,14 @@ def test_jsonl_lines_are_valid_json_with_nulls(spark, tmp_path):
     assert [json.loads(x) for x in lines] == [{"id": 1, "name": "Aysén", "other": None}]
 
 
+def test_compressed_jsonl_is_read_like_plain(spark, tmp_path):
+    df = spark.createDataFrame([(1, "Aysén", None)], "id long, name string, other string")
+    path = str(tmp_path / "out")
+    writers.write_jsonl(df, path, "gzip")
+    assert any(f.endswith(".json.gz") for f in os.listdir(path))
+    assert writers.read_jsonl(spark, path, df.schema).collect() == df.collect()
+
+
 def test_streaming_job_restarts_without_repeats(spark, tmp_path):
     from hierloom.plans.denormalize import CensusJob
     from hierloom.streaming import person_stream, start_denormalize_stream
