@@ -42,3 +42,14 @@ def test_no_task_merges_the_key_sketches_of_all_others(spark, small_dir):
 def test_queries_open_only_the_tables_they_use(spark, small_dir, tmp_path):
     (tmp_path / "persons.parquet").symlink_to(f"{small_dir}/persons.parquet")
     assert queries.heavy_household_keys(spark, str(tmp_path)).count() and queries.duplicate_person_keys(spark, str(tmp_path)).count()
+
+
+def test_households_stay_with_their_dwelling_when_persons_arrive(spark, small_dir):
+    job = queries.census_job(spark, small_dir, hot_share=2.0)  # no key has twice the rows there are
+    # One shuffle for each of both parents' repeats, then households and persons by dwelling.
+    assert _plan(job.nest_household()).count("Exchange hashpartitioning") == 4
+
+
+def test_rejects_read_their_parents_once(spark, small_dir):
+    plan = _plan(queries.census_job(spark, small_dir).dwelling_rejects())
+    assert plan.count("FileScan parquet") == 3  # dwellings, households with and without ids
