@@ -53,3 +53,9 @@ def test_households_stay_with_their_dwelling_when_persons_arrive(spark, small_di
 def test_rejects_read_their_parents_once(spark, small_dir):
     plan = _plan(queries.census_job(spark, small_dir).dwelling_rejects())
     assert plan.count("FileScan parquet") == 3  # dwellings, households with and without ids
+
+
+def test_lists_of_persons_are_cut_and_expanded(spark, small_dir):
+    persons = queries.scan_persons(spark, small_dir)
+    found = queries.ungroup_persons(spark, small_dir, size=7)
+    assert found.exceptAll(persons).isEmpty() and persons.exceptAll(found).isEmpty()
