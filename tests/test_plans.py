@@ -59,3 +59,11 @@ def test_lists_of_persons_are_cut_and_expanded(spark, small_dir):
     persons = queries.scan_persons(spark, small_dir)
     found = queries.ungroup_persons(spark, small_dir, size=7)
     assert found.exceptAll(persons).isEmpty() and persons.exceptAll(found).isEmpty()
+
+
+def test_households_decoded_after_a_sort_equal_the_output(spark, small_dir):
+    job = queries.census_job(spark, small_dir)
+    coded = job.coded_output()
+    assert coded.schema["hogar"].dataType["tipo_operativo"].dataType.typeName() == "long"
+    found, expected = job.decode_households(coded.orderBy("sexo")), job.output()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
