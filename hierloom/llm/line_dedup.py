@@ -147,12 +147,19 @@ def _verified(pairs: DataFrame, line_texts: DataFrame, similarity: float) -> Dat
     return stored(both.select("a", "b", near.alias("near")), "compared-lines").where("near").select("a", "b")
 
 
+def lines_that_meet(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line_id``, ``print``, ``n_chars`` and ``block`` of each line in every block where another line may be near it."""
+    # In the table's own order: Spark then sees that both sides of the join are the same rows, and shuffles them once.
+    columns = [c for c in lines.columns if c in ("line_id", "print", "n_chars")]
+    met = lines.select(*columns, F.explode(meeting_places(F.col("print"), F.col("n_chars"))).alias("block"))
+    return met.alias("a").join(
+        met.alias("b").hint("merge"), (F.col("a.block") == F.col("b.block")) & (F.col("a.line_id") != F.col("b.line_id"))
+        & _may_match("a", "b", similarity), "left_semi")
+
+
 def near_line_groups(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of the distinct ``lines`` (``line_id``) that are near copies of others."""
-    met = lines.select("line_id", "print", "n_chars", F.explode(meeting_places(F.col("print"), F.col("n_chars"))).alias("block"))
-    shared = stored(met.alias("a").join(
-        met.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.line_id") != F.col("b.line_id"))
-        & _may_match("a", "b", similarity), "left_semi"), "shared-blocks")
+    shared = stored(lines_that_meet(lines, similarity), "shared-blocks")
 
     wanted = stored(lines.join(shared.select("line_id").distinct(), "line_id", "left_semi").select(
         "line_id", "key", "key2"), "wanted-lines")

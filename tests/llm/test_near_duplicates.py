@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hierloom.llm import decontamination, line_dedup, simhash
-from hierloom.llm.tables import connected_components
+from hierloom.llm.tables import connected_components, stored
 
 SCHEMA = "doc_id long, text string, component_id string, node int"  # the last two clash with names used inside
 
@@ -122,6 +122,14 @@ def test_lines_within_five_bits_always_meet(spark):
     assert {k for k in near if left[k + 1] != ""} == set()
 
 
+def test_lines_are_shuffled_once_to_meet(spark):
+    """Both sides of the join are the same rows, whatever the order of the table's columns."""
+    rows = spark.createDataFrame([(7, 30, 1), (6, 31, 2), (~7, 30, 3)], "print long, n_chars int, line_id long")
+    met = line_dedup.lines_that_meet(stored(rows, "lines"), 0.8)
+    assert {row["line_id"] for row in met.collect()} == {1, 2}
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_edits_by_word_are_never_fewer_than_the_edit_distance(spark):
     """Made-up lines with words changed, dropped, added and swapped; an only or empty word is an edge of the walk."""
     rng, rows = random.Random(8), [("", ""), ("one", ""), ("", "one"), ("a", "b c d"), ("a  b", "a b"), ("a b c", "c")]
