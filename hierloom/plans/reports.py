@@ -267,11 +267,22 @@ def places_from_summaries(summaries: DataFrame) -> DataFrame:
     return persons.join(median, same, "left").select(persons["level"], *(persons[c] for c in places), "persons", "median_age")
 
 
+def _new_in_place(keys: list[str], name: str) -> dict[str, Column]:
+    """For the country (``name`` 0) and each level below it, 1 if the row is the first with its ``keys`` in that place."""
+    places = list(census.TERRITORY_LEVELS)
+    before = F.lag(F.struct(*places)).over(Window.partitionBy(*keys).orderBy(*places))
+    same = [before.isNotNull()]
+    for place in places:
+        same.append(same[-1] & before[place].eqNullSafe(F.col(place)))
+    return {f"{name}{k}": F.when(met, 0).otherwise(1) for k, met in enumerate(same)}
+
+
 def territorial_indicators(job: CensusJob) -> DataFrame:
     """Persons, ages, households and dwellings of every commune, province and region and the whole country.
 
-    Persons are summed per household and place first, so the counts of
-    distinct households run over far fewer rows.
+    Persons are summed per household and place first. A household or dwelling
+    with persons in several places counts once in each place that holds them, so
+    its rows are marked where it is new; all that is left then is to add up.
     """
     raw = job.tables.persons.withColumn("woman", F.coalesce(F.col("sexo") == 2, F.lit(False)))
     age, places = F.col("edad"), list(census.TERRITORY_LEVELS)
@@ -280,16 +291,22 @@ def territorial_indicators(job: CensusJob) -> DataFrame:
         F.count("*").alias("persons"), F.count_if("woman").alias("women"),
         F.count_if(age.between(0, 14)).alias("aged_0_14"), F.count_if(age >= 65).alias("aged_65_plus"),
         F.sum(F.when(age >= 0, age)).alias("years"), F.count_if(age >= 0).alias("aged"))
-    level = F.element_at(F.array(*map(F.lit, LEVELS)), (F.grouping_id() + 1).cast("int"))
+    # By dwelling first: its households are then already in one place.
+    marked = per_household.withColumns(_new_in_place(census.DWELLING_KEY, "dwellings")).withColumns(
+        _new_in_place(census.HOUSEHOLD_KEY, "households"))
     counts = ["persons", "women", "aged_0_14", "aged_65_plus"]
-    sums = [F.sum(c).alias(c) for c in counts]
+    distinct = [f"{name}{k}" for name in ("households", "dwellings") for k in range(len(places) + 1)]
+    communes = marked.groupBy(*places).agg(*(F.sum(c).alias(c) for c in [*counts, "years", "aged", *distinct]))
     # A row that counts nobody, so that the whole country has its row even without any person.
-    nobody = per_household.sparkSession.range(1).select(*(F.lit(0).cast("long").alias(c) for c in counts))
-    return per_household.unionByName(nobody, allowMissingColumns=True).rollup(*places).agg(
-        level.alias("level"), *sums, F.try_divide(F.sum("years"), F.sum("aged")).cast("double").alias("mean_age"),
-        F.count_distinct(*census.HOUSEHOLD_KEY).alias("households"),
-        F.count_distinct(*census.DWELLING_KEY).alias("dwellings")).select(
-        "level", *places, *counts, "mean_age", "households", "dwellings").where("level = 'pais' or persons > 0")
+    nobody = communes.sparkSession.range(1).select(*(F.lit(0).cast("long").alias(c) for c in [*counts, *distinct]))
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), (F.grouping_id() + 1).cast("int"))
+    summed = communes.unionByName(nobody, allowMissingColumns=True).rollup(*places).agg(
+        level.alias("level"), *(F.sum(c).alias(c) for c in [*counts, *distinct]),
+        F.try_divide(F.sum("years"), F.sum("aged")).cast("double").alias("mean_age"))
+    depths = {"pais": 0} | {place: k for k, place in enumerate(places, 1)}
+    at_level = [F.coalesce(*(F.when(F.col("level") == place, F.col(f"{name}{k}")) for place, k in depths.items())).alias(name)
+                for name in ("households", "dwellings")]
+    return summed.select("level", *places, *counts, "mean_age", *at_level).where("level = 'pais' or persons > 0")
 
 
 def household_composition(job: CensusJob) -> DataFrame:

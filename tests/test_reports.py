@@ -120,3 +120,15 @@ def test_dictionaries_from_delimited_text(spark, tmp_path):
 def test_a_country_without_persons_has_its_row(spark):
     found = reports.territorial_indicators(CensusJob(tables(spark, persons=[]), hot_share=None)).collect()
     assert [tuple(r) for r in found] == [("pais", None, None, None, 0, 0, 0, 0, None, 0, 0)]
+
+
+def test_households_in_several_places_count_once_in_each(spark):
+    """A household whose persons live in two regions is one of each region and one of the country."""
+    moved = dict(PERSONS[0], id_persona=8, **{c: PERSONS[3][c] for c in ("region", "provincia", "comuna")})
+    job = CensusJob(tables(spark, persons=[*PERSONS, moved, dict(moved, id_persona=9)]))
+    report = reports.territorial_indicators(job)
+    assert {(r["level"], r["region"]): (r["households"], r["dwellings"]) for r in report.collect()} == {("pais", None): (3, 2)} | {
+        (level, place): found for level in ("region", "provincia", "comuna")
+        for place, found in (("Islas Lirio", (2, 1)), ("Sierra Honda", (2, 2)))}
+    # Rows are not multiplied to count households and dwellings apart at every level.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
