@@ -38,8 +38,8 @@ def stage_counts(job: CensusJob) -> DataFrame:
     vh = valid_rows(t.households, census.HOUSEHOLD_KEY)
     vp = valid_rows(t.persons, census.PERSON_KEY)
     j1 = t.dwellings.select("id_vivienda").unionByName(vh.select("id_vivienda")).distinct()
-    j2 = (vh.select(*census.HOUSEHOLD_KEY).distinct()
-          .unionByName(vp.select(*census.HOUSEHOLD_KEY).distinct()).distinct())
+    # One table of keys, since a task holds every table that it removes repeats from.
+    j2 = vh.select(*census.HOUSEHOLD_KEY).unionByName(vp.select(*census.HOUSEHOLD_KEY)).distinct()
 
     def n(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("elements")).select(

@@ -132,3 +132,9 @@ def test_households_in_several_places_count_once_in_each(spark):
         for place, found in (("Islas Lirio", (2, 1)), ("Sierra Honda", (2, 2)))}
     # Rows are not multiplied to count households and dwellings apart at every level.
     assert report._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
+
+
+def test_stage_counts_gather_household_keys_once(spark):
+    counts = quality.stage_counts(CensusJob(tables(spark)))
+    assert {r["stage"]: r["elements"] for r in counts.collect()}["join_household_person"] == 3
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [id_vivienda") == 2
