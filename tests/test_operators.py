@@ -17,6 +17,7 @@ from hierloom.sinks import writers
 from hierloom.sources.delimited import parse_codebook_lines, parse_territory_lines
 from hierloom.sources.tables import read_census_tables
 from tests.census_rows import tables
+from tests.compare import spark_rows
 
 
 def test_split_hot_join_equals_plain_join(spark):
@@ -208,3 +209,20 @@ def test_a_filter_on_any_column_skips_most_files_of_the_curve(spark, small_dir,
         value = rows.where(f"{column} is not null").agg(F.median(column) if column != "name" else F.lit("80")).first()[0]
         met = sum(r[f"min_{column}"] is not None and r[f"min_{column}"] <= value <= r[f"max_{column}"] for r in ends)
         assert met <= len(ends) / 2, (column, met, len(ends))
+
+
+def test_long_lists_are_put_together_from_sorted_ranges(spark):
+    # Invented rows: one key holds most of them, another has no first part; some rows are equal.
+    rows = [(1 if k % 4 else None, 1, k * 7 % 90, None if k % 5 else k) for k in range(400)] + [(2, k, k, k) for k in range(40)]
+    df = spark.createDataFrame(rows + rows[:50], "v long, h long, p long, x long")
+    grouped, whole = (group_rows(df, ["v", "h"], hot_share=share) for share in (0.1, None))
+    assert spark_rows(grouped) == spark_rows(whole)
+    assert "rangepartitioning" in grouped._jdf.queryExecution().executedPlan().toString()
+    chunks = {}
+    for r in group_rows_in_chunks(df, ["v", "h"], 30).orderBy("chunk").collect():
+        chunks.setdefault((r["v"], r["h"]), []).append(r)
+    for r in whole.collect():
+        parts = chunks.pop((r["v"], r["h"]))
+        assert [c["chunk"] for c in parts] == list(range(len(parts))) and all(c["n_rows"] == 30 for c in parts[:-1])
+        assert [x for c in parts for x in c["x"]] == r["x"]
+    assert not chunks
