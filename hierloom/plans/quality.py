@@ -189,11 +189,15 @@ def duplicate_parents(job: CensusJob) -> DataFrame:
 
 
 def duplicate_person_keys(job: CensusJob) -> DataFrame:
-    """Person keys stored more than once, with rows and distinct versions."""
+    """Person keys stored more than once, with rows and distinct versions.
+
+    Nearly all rows differ, so counting them where they are read would only
+    fill the memory of the tasks that read much. They are shuffled first.
+    """
     p = valid_rows(job.tables.persons, census.PERSON_KEY)
-    agg = p.groupBy(*census.PERSON_KEY).agg(F.count(F.lit(1)).alias("rows"),
-                                            F.count_distinct(F.struct(*p.columns)).alias("versions"))
-    return agg.where(F.col("rows") > 1)
+    versions = p.repartition(*census.PERSON_KEY).groupBy(*p.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return versions.groupBy(*census.PERSON_KEY).agg(
+        F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("versions")).where(F.col("rows") > 1)
 
 
 def suppression_by_region(job: CensusJob) -> DataFrame:

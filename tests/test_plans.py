@@ -1,9 +1,10 @@
 """Plan shape: no Python in the job, dictionaries broadcast, filters and columns pushed to scans."""
 
 from hierloom.operators.skew import heavy_keys
-from hierloom.plans import queries
+from hierloom.plans import quality, queries
 from hierloom.plans.denormalize import CensusJob, subset_tables
 from hierloom.sources.tables import read_census_tables
+from tests.census_rows import BOAT, PERSONS, tables
 
 
 def _plan(df) -> str:
@@ -67,3 +68,11 @@ def test_households_decoded_after_a_sort_equal_the_output(spark, small_dir):
     assert coded.schema["hogar"].dataType["tipo_operativo"].dataType.typeName() == "long"
     found, expected = job.decode_households(coded.orderBy("sexo")), job.output()
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_person_rows_are_counted_after_their_shuffle(spark):
+    """A task that reads many rows keeps none of them; copies and versions of a key are still told apart."""
+    persons = [*PERSONS, PERSONS[0], {**PERSONS[0], "edad": None}, {**PERSONS[0], "id_persona": None}]
+    found = quality.duplicate_person_keys(CensusJob(tables(spark, persons=persons)))
+    assert [tuple(r) for r in found.collect()] == [(BOAT, 1, 1, 3, 2)]
+    assert "Aggregate" not in _plan(found).split("== Initial Plan ==")[0].split("Exchange")[-1]
