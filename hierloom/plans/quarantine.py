@@ -81,9 +81,11 @@ def quarantine(tables: CensusTables, codes: ValidCodes, location: str) -> dict[s
     aside, counts = {}, {}
     for name, keys in KEYS.items():
         rows = getattr(tables, name)
-        checked = with_invalid_columns(rows, codes, keys).withColumn("valid", F.size("invalid_columns") == 0)
-        checked.write.partitionBy("valid").parquet(f"{location}/{name}")
-        written = rows.sparkSession.read.schema(checked.schema).parquet(f"{location}/{name}")
+        checked = with_invalid_columns(rows, codes, keys)
+        # Two passes, since a write that splits rows by a column first sorts all that a task reads.
+        for valid in (True, False):
+            checked.where((F.size("invalid_columns") == 0) == F.lit(valid)).write.parquet(f"{location}/{name}/valid={str(valid).lower()}")
+        written = rows.sparkSession.read.schema(checked.withColumn("valid", F.lit(True)).schema).parquet(f"{location}/{name}")
         aside[name] = written.where("not valid").drop("valid")
         invalid = dict(aside[name].select(F.explode("invalid_columns").alias("column")).groupBy("column").count().collect())
         total = written.count()

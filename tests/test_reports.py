@@ -5,6 +5,7 @@ import json
 from hierloom.operators.dictionaries import codebook_changes
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import CensusJob, first_household_tables, run_denormalize
+from hierloom.plans.quarantine import ValidCodes, quarantine
 from hierloom.session import fresh_location
 from hierloom.sinks import writers
 from hierloom.sources.tables import with_csv_dictionaries
@@ -138,3 +139,12 @@ def test_stage_counts_gather_household_keys_once(spark):
     counts = quality.stage_counts(CensusJob(tables(spark)))
     assert {r["stage"]: r["elements"] for r in counts.collect()}["join_household_person"] == 3
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [id_vivienda") == 2
+
+
+def test_a_valid_delivery_leaves_an_empty_quarantine(spark):
+    known, location = tables(spark), fresh_location(spark, "valid_delivery")
+    codes = ValidCodes(spark.createDataFrame([], "campo string, codigo string"), known.territories)
+    assert quarantine(known, codes, location)["persons"].count() == 0
+    # Each part is written by itself, so the invalid part is there to be read even without rows.
+    parts = {part: spark.read.parquet(f"{location}/persons/valid={part}").count() for part in ("true", "false")}
+    assert parts == {"true": len(PERSONS), "false": 0}
