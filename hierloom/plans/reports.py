@@ -18,6 +18,7 @@ from hierloom.operators.decode import decode_columns, resolve_territory
 from hierloom.operators.hierarchy import first_per_key, valid_rows
 from hierloom.operators.reports import count_by, distribution, top_n, with_share
 from hierloom.plans.denormalize import CensusJob
+from hierloom.sinks.writers import stored
 
 
 def population_by_region_sex_dwelling_type(job: CensusJob) -> DataFrame:
@@ -39,13 +40,20 @@ def sex_by_region(job: CensusJob) -> DataFrame:
     return distribution(job.persons_alone(), {"region": "ubicacion.region", "sexo": "sexo"})
 
 
+def _counted_persons(job: CensusJob) -> DataFrame:
+    """The household keys of all valid persons, each once with its number of ``persons``.
+
+    Reports that only count persons join these rows in their place: they are
+    fewer and narrower, and no household is large among them.
+    """
+    persons = valid_rows(job.tables.persons, census.PERSON_KEY)
+    return stored(persons.groupBy(*census.HOUSEHOLD_KEY).agg(F.count("*").alias("persons")), "counted-persons")
+
+
 def household_size_distribution(job: CensusJob) -> DataFrame:
     """Households per region and number of persons enumerated in them."""
-    out = job.flat_output().where(F.col("has_hogar"))
-    sizes = out.groupBy(*census.HOUSEHOLD_KEY).agg(
-        F.count(F.lit(1)).alias("household_size"),
-        F.max(F.col("hogar_ubicacion.region")).alias("region"))
-    return count_by(sizes, {"region": "region", "household_size": "household_size"}, "households")
+    households = job.flat_output(_counted_persons(job)).where(F.col("has_hogar"))
+    return count_by(households, {"region": "hogar_ubicacion.region", "household_size": "persons"}, "households")
 
 
 def overcrowding_by_commune(job: CensusJob) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from hierloom.operators.dictionaries import codebook_changes
 from hierloom.plans import quality, reports
 from hierloom.plans.denormalize import CensusJob, first_household_tables, run_denormalize
@@ -30,6 +32,23 @@ def test_persons_without_a_household_have_no_dwelling_type(spark):
         ("Islas Lirio", "Casa flotante", 2, 4), ("Sierra Honda", "Molino habitado", 1, 1), (None, None, 0, 1)}
 
 
+class JoinedRows(CensusJob):
+    """Remembers the rows that a report joins with their households."""
+
+    def flat_output(self, persons=None):
+        self.joined = persons
+        return super().flat_output(persons)
+
+
+@pytest.mark.parametrize("report, expected", [
+    (reports.household_size_distribution, {("Islas Lirio", 3, 1), ("Islas Lirio", 1, 1), ("Sierra Honda", 1, 1)})])
+def test_persons_are_counted_before_they_meet_their_household(spark, report, expected):
+    lost = dict(PERSONS[0], id_hogar=9)
+    job = JoinedRows(tables(spark, persons=[*PERSONS, PERSONS[0], lost]))
+    assert {tuple(r) for r in report(job).collect()} == expected
+    assert job.joined.count() == len(HOUSEHOLDS) + 1  # one row for each household key, not for each person
+
+
 def test_population_pyramid(spark):
     found = reports.population_pyramid(CensusJob(tables(spark))).collect()
     assert {(r["region"], r["sexo"], r["persons"]) for r in found} == {
