@@ -155,9 +155,9 @@ def head_of_household_profile(job: CensusJob) -> DataFrame:
 
 def largest_dwellings(job: CensusJob, n: int = 100) -> DataFrame:
     """The ``n`` dwellings with most persons in the output, with commune and kind."""
-    out = job.flat_output().where(F.col("has_vivienda"))
+    out = job.flat_output(_counted_persons(job)).where(F.col("has_vivienda"))
     per = out.groupBy("id_vivienda").agg(
-        F.count(F.lit(1)).alias("persons"),
+        F.sum("persons").alias("persons"),
         F.max(F.col("hogar_vivienda_ubicacion.comuna")).alias("comuna"),
         F.max(F.col("hogar_vivienda_tipo_operativo")).alias("tipo_operativo"))
     ranked = top_n(per, n, [F.col("persons").desc(), F.col("id_vivienda").asc()])

@@ -41,7 +41,8 @@ class JoinedRows(CensusJob):
 
 
 @pytest.mark.parametrize("report, expected", [
-    (reports.household_size_distribution, {("Islas Lirio", 3, 1), ("Islas Lirio", 1, 1), ("Sierra Honda", 1, 1)})])
+    (reports.household_size_distribution, {("Islas Lirio", 3, 1), ("Islas Lirio", 1, 1), ("Sierra Honda", 1, 1)}),
+    (reports.largest_dwellings, {(1, BOAT, 4, "Puerto Añil", "Hogar fijo"), (2, MILL, 1, "Tres Molinos", "Hogar fijo")})])
 def test_persons_are_counted_before_they_meet_their_household(spark, report, expected):
     lost = dict(PERSONS[0], id_hogar=9)
     job = JoinedRows(tables(spark, persons=[*PERSONS, PERSONS[0], lost]))
