@@ -199,12 +199,12 @@ def persons_per_dwelling_type(job: CensusJob) -> DataFrame:
     household is missing has no dwelling, even if the dwelling exists.
     """
     keys = census.HOUSEHOLD_KEY
-    households = valid_rows(job.tables.households, keys).select(*keys).distinct().withColumn("households", F.lit(1))
-    persons = valid_rows(job.tables.persons, census.PERSON_KEY).groupBy(*keys).agg(F.count("*").alias("persons"))
-    counted = households.join(persons, keys, "full").select(
-        F.when(F.col("households") == 1, F.col("id_vivienda")).alias("id_vivienda"), "households", "persons")
-    counted = counted.groupBy("id_vivienda").agg(F.sum("households").alias("households"), F.sum("persons").alias("persons"))
-    dwellings = job.enrich(job.dwelling_winners()).select(
+    households = valid_rows(job.tables.households, keys).select(*keys, F.lit(1).alias("households"), F.lit(0).alias("persons"))
+    persons = valid_rows(job.tables.persons, census.PERSON_KEY).select(*keys, F.lit(0), F.lit(1))
+    counted = households.union(persons).groupBy(*keys).agg(F.max("households").alias("households"), F.sum("persons").alias("persons"))
+    counted = counted.groupBy(F.when(F.col("households") == 1, F.col("id_vivienda")).alias("id_vivienda")).agg(
+        F.sum("households").alias("households"), F.sum("persons").alias("persons"))
+    dwellings = job.enrich(job.dwelling_winners("p2_tipo_vivienda")).select(
         "id_vivienda", F.col("ubicacion.region").alias("region"), "p2_tipo_vivienda")
     return counted.join(dwellings, "id_vivienda", "left").groupBy("region", "p2_tipo_vivienda").agg(
         F.coalesce(F.sum("households"), F.lit(0)).alias("households"), F.coalesce(F.sum("persons"), F.lit(0)).alias("persons"))

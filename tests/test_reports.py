@@ -50,6 +50,11 @@ def test_persons_are_counted_before_they_meet_their_household(spark, report, exp
     assert job.joined.count() == len(HOUSEHOLDS) + 1  # one row for each household key, not for each person
 
 
+def test_dwelling_types_are_counted_without_a_join_of_persons(spark, capsys):
+    reports.persons_per_dwelling_type(CensusJob(tables(spark))).explain()
+    assert "FullOuter" not in capsys.readouterr().out
+
+
 def test_population_pyramid(spark):
     found = reports.population_pyramid(CensusJob(tables(spark))).collect()
     assert {(r["region"], r["sexo"], r["persons"]) for r in found} == {
